@@ -8,6 +8,8 @@ same results in plain SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -333,3 +335,154 @@ SELECT site_id, cmi_ts, step, actual, forecast, abs(forecast - actual) AS abs_er
 BASELINE_MAE_SQL = _LAST_VALUE_SQL + """
 SELECT site_id, count(*) AS points, avg(abs(forecast - actual)) AS mae FROM steps GROUP BY ROLLUP (site_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Forecasters.  Training runs once per input table and settings: the model and
+# its history are saved under the shared checkpoint folder, keyed by a
+# fingerprint of the readings table, and later jobs load them.
+
+UNITS = 50
+EPOCHS = 500
+BATCH_SIZE = 2
+MIN_SITE_WINDOWS = 10
+
+
+def _fingerprint(spark: SparkSession, data_dir: str, settings: dict) -> str:
+    import hashlib
+    import json
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/irradiance_readings.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(path)
+    summary = fs.getContentSummary(path)
+    text = json.dumps([str(fs.makeQualified(path)), status.getModificationTime(), summary.getLength(), settings])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def trained_forecaster(spark: SparkSession, data_dir: str, per_site: bool = False, epochs: int | None = None):
+    """The forecaster for this table (global, or one per site), training it on first use.
+
+    Returns ``(model, history, model_path, dataset)``.
+    """
+    from photonflow.operators import forecast as fo
+    from photonflow.session import checkpoint_root
+
+    epochs = EPOCHS if epochs is None else epochs
+    settings = dict(units=UNITS, epochs=epochs, batch=BATCH_SIZE, per_site=per_site, seed=SEED)
+    root = f"{checkpoint_root(spark)}/photonflow/forecasters/{_fingerprint(spark, data_dir, settings)}"
+    ds_path, model_path, hist_path = f"{root}/windows", f"{root}/model", f"{root}/history"
+    if not _exists(spark, f"{hist_path}/_SUCCESS"):
+        by = ["site_id"] if per_site else []
+        model_windows(spark, data_dir, by=by).write.mode("overwrite").parquet(ds_path)
+        ds = spark.read.parquet(ds_path)
+        if per_site:
+            # Only sites with at least MIN_SITE_WINDOWS windows get a model.
+            sizes = ds.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SITE_WINDOWS)
+            ds = ds.join(sizes.select("site_id"), "site_id", "left_semi")
+        train, test = ds.filter(F.col("split") == "train"), ds.filter(F.col("split") == "test")
+        model, hist = fo.fit_forecaster(
+            train, test, keys=by, units=UNITS, epochs=epochs, batch_size=BATCH_SIZE, seed=SEED
+        )
+        model.save(spark, model_path)
+        hist.write.mode("overwrite").parquet(hist_path)
+    ds = spark.read.parquet(ds_path)
+    return fo.Forecaster.load(spark, model_path), spark.read.parquet(hist_path), model_path, ds
+
+
+def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (or load) the global forecaster and list its weight tensors."""
+    from photonflow.ml.lstm import views
+
+    model, _, path, _ = trained_forecaster(spark, data_dir)
+    theta = model.weights["[]"]
+    rows = [(name, list(v.shape), v.ravel().tolist()) for name, v in views(theta, model.shape).items()]
+    return spark.createDataFrame(rows, "tensor string, shape array<int>, weights array<double>")
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, hist, _, _ = trained_forecaster(spark, data_dir)
+    return hist.select(F.col("epoch").cast("int"), "loss", "val_loss")
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from photonflow.operators import forecast as fo
+
+    model, _, _, ds = trained_forecaster(spark, data_dir)
+    return fo.forecast(model, ds.filter(F.col("split") == "test")).select("site_id", "cmi_ts", "yhat")
+
+
+def _holdout_pairs(spark: SparkSession, data_dir: str, per_site: bool = False) -> DataFrame:
+    from photonflow.operators import forecast as fo
+
+    model, _, _, ds = trained_forecaster(spark, data_dir, per_site)
+    test = ds.filter(F.col("split") == "test")
+    if per_site:
+        test = test.filter(F.to_json(F.array(F.col("site_id").cast("string"))).isin(list(model.weights)))
+    return fo.forecast(model, test)
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    from photonflow.operators import forecast as fo
+
+    return fo.forecast_vs_actual(_holdout_pairs(spark, data_dir))
+
+
+def forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    from photonflow.operators import forecast as fo
+
+    return fo.forecast_mae(fo.forecast_vs_actual(_holdout_pairs(spark, data_dir)))
+
+
+def run_forecast_job(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """The whole forecasting job, writing under ``out_root``: ``duplicate_keys``, ``series`` (the
+    upsertable clean series table), ``train`` and ``holdout`` windows, ``model``, ``history``; prints
+    the holdout MAE and returns the holdout forecasts."""
+    from photonflow.operators import forecast as fo
+    from photonflow.sources.series_table import merge_readings
+
+    raw = readings_source.read_readings(
+        spark, f"{data_dir.rstrip('/')}/irradiance_readings.parquet", f"{out_root}/quarantine"
+    )
+    series.duplicate_keys(raw).write.mode("overwrite").parquet(f"{out_root}/duplicate_keys")
+    merge_readings(spark, raw, f"{out_root}/series")
+    model, hist, _, ds = trained_forecaster(spark, data_dir)
+    write_forecast_dataset(ds, f"{out_root}/train", f"{out_root}/holdout")
+    model.save(spark, f"{out_root}/model")
+    hist.write.mode("overwrite").parquet(f"{out_root}/history")
+    pred = fo.forecast(model, spark.read.parquet(f"{out_root}/holdout"))
+    pred.select("site_id", "cmi_ts", "y", "yhat").write.mode("overwrite").parquet(f"{out_root}/forecasts")
+    out = spark.read.parquet(f"{out_root}/forecasts")
+    mae = fo.forecast_mae(fo.forecast_vs_actual(out)).first()
+    print(f"holdout MAE over {mae.points} points: {mae.mae}")
+    return out
+
+
+def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_forecast_job(spark, data_dir, scratch_path(spark, "forecast_job"))
+
+
+def per_site_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One model per site with at least 10 windows, each trained on its own site's windows
+    (split 80/20 within the site); forecasts of each modelled site's holdout."""
+    return _holdout_pairs(spark, data_dir, per_site=True).select("site_id", "cmi_ts", "y", "yhat")
+
+
+def per_site_forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = _holdout_pairs(spark, data_dir, per_site=True)
+    last = F.element_at(F.element_at("x", -1), 1)
+    pts = pairs.select(
+        "site_id", F.posexplode(F.arrays_zip(F.col("y").alias("a"), F.col("yhat").alias("f"))), last.alias("last")
+    )
+    return pts.groupBy("site_id").agg(
+        F.count(F.lit(1)).cast("long").alias("points"),
+        F.avg(F.abs(F.col("col.f") - F.col("col.a"))).alias("mae"),
+        F.avg(F.abs(F.col("last") - F.col("col.a"))).alias("baseline_mae"),
+    )
