@@ -1,0 +1,44 @@
+"""Small helpers for Parquet tables that are replaced partition by partition."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from photonflow.session import checkpoint_root
+
+
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder created by this module in the same call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                       staged: bool = False) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic partition overwrite).
+
+    With ``staged``, ``df`` is first written to a fresh staging folder, so that ``df`` may
+    read the very partitions being replaced.
+    """
+    if staged:
+        staging = f"{checkpoint_root(spark)}/photonflow/staging/{uuid.uuid4().hex}"
+        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(staging)
+        df = spark.read.format(fmt).load(staging)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .partitionBy(*partition_by)
+        .save(path)
+    )
+    if staged:
+        delete_own(spark, staging)
