@@ -142,16 +142,21 @@ def model_windows(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
     return tensors.to_sequences(packed).select("site_id", "cmi_ts", "split", "x", "y")
 
 
-def write_forecast_dataset(ds: DataFrame, train_path: str, test_path: str) -> None:
-    """Write the training and test tensors as two datasets."""
-    ds.filter(F.col("split") == "train").write.mode("overwrite").parquet(train_path)
-    ds.filter(F.col("split") == "test").write.mode("overwrite").parquet(test_path)
+def write_forecast_dataset(ds: DataFrame, root: str) -> tuple[str, str]:
+    """Write the training and test tensors in one pass, as the datasets ``<root>/split=train`` and
+    ``<root>/split=test``; returns their paths."""
+    ds.write.mode("overwrite").partitionBy("split").parquet(root)
+    return f"{root}/split=train", f"{root}/split=test"
+
+
+def read_forecast_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(root).select("site_id", "cmi_ts", "split", "x", "y")
 
 
 def forecast_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "forecast_dataset")
-    write_forecast_dataset(model_windows(spark, data_dir), f"{root}/train", f"{root}/test")
-    return spark.read.parquet(f"{root}/train").unionByName(spark.read.parquet(f"{root}/test"))
+    write_forecast_dataset(model_windows(spark, data_dir), root)
+    return read_forecast_dataset(spark, root)
 
 
 def last_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,10 +459,10 @@ def run_forecast_job(spark: SparkSession, data_dir: str, out_root: str) -> DataF
     series.duplicate_keys(raw).write.mode("overwrite").parquet(f"{out_root}/duplicate_keys")
     merge_readings(spark, raw, f"{out_root}/series")
     model, hist, _, ds = trained_forecaster(spark, data_dir)
-    write_forecast_dataset(ds, f"{out_root}/train", f"{out_root}/holdout")
+    _, holdout_path = write_forecast_dataset(ds, f"{out_root}/windows")
     model.save(spark, f"{out_root}/model")
     hist.write.mode("overwrite").parquet(f"{out_root}/history")
-    pred = fo.forecast(model, spark.read.parquet(f"{out_root}/holdout"))
+    pred = fo.forecast(model, spark.read.parquet(holdout_path))
     pred.select("site_id", "cmi_ts", "y", "yhat").write.mode("overwrite").parquet(f"{out_root}/forecasts")
     out = spark.read.parquet(f"{out_root}/forecasts")
     mae = fo.forecast_mae(fo.forecast_vs_actual(out)).first()
