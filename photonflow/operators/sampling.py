@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photonflow.functions.hashing import hash32, unit_draw
+from photonflow.session import materialize_if_large
 
 
 def sample_exact(
@@ -34,6 +35,8 @@ def sample_exact(
     if not by:
         h = h.withColumn("__one", F.lit(0))
     h = h.withColumn("__hi", F.shiftright("__h", 16))
+    # Read three times (histogram, boundary ranks, final cut): store it once when large.
+    h = materialize_if_large(h, "sample-exact-input")
 
     hist = h.groupBy(*grp, "__hi").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(*grp).orderBy("__hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from photonflow.session import MATERIALIZE_BYTES, estimated_bytes, materialize
+
 DEFAULT_TARGET_ROWS = 200_000
 
 _ROW = "__row"
@@ -47,6 +49,7 @@ def row_offsets(
     need_before: int = 0,
     need_after: int = 0,
     target_rows: int = DEFAULT_TARGET_ROWS,
+    store: bool | None = None,
 ) -> DataFrame:
     """Add shifted copies of columns, counted in rows within each key.
 
@@ -55,6 +58,12 @@ def row_offsets(
     neighbours give null.  When ``need_before``/``need_after`` are set, boolean
     columns ``_has_before`` and ``_has_after`` tell whether the row has at least
     that many rows before/after it in its key.
+
+    With ``store`` the input and the bucketed first pass are each written once to the shared
+    checkpoint folder, so the statistics, the inner rows and the edge rows read stored results
+    instead of recomputing the input's plan (Spark does not reuse the shuffles of these
+    differently pruned branches).  By default this happens when Catalyst estimates the input
+    above ``session.MATERIALIZE_BYTES``; small inputs are cheaper to recompute.
     """
     keys = list(keys)
     reach = max([abs(o) for _, _, o in shifts] + [need_before, need_after, 1])
@@ -63,6 +72,9 @@ def row_offsets(
     join_keys = keys or ["__one"]
     if not keys:
         base = base.withColumn("__one", F.lit(0))
+    large = estimated_bytes(base) > MATERIALIZE_BYTES if store is None else store
+    if large:
+        base = materialize(base, "row-offsets-input")
 
     # Bucket width per key, chosen so that a bucket holds about target_rows rows.
     stats = base.groupBy(*join_keys).agg(
@@ -95,6 +107,8 @@ def row_offsets(
         F.row_number().over(w1).alias("__rn"),
         F.count(F.lit(1)).over(w1_all).alias("__cnt"),
     )
+    if large:
+        stage1 = materialize(stage1, "row-offsets-buckets")
     edge = (F.col("__rn") <= reach) | (F.col("__rn") > F.col("__cnt") - reach)
 
     out_names = [n for n, _, _ in shifts]

@@ -60,3 +60,31 @@ def ensure_utc(spark: SparkSession) -> None:
     """Pin the session clock to UTC; text formats and parsing assume it."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage and lets several downstream branches read one computed result instead of
+    recomputing it (Spark does not reuse shuffles across differently pruned branches).
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+# Inputs estimated above this size are written once rather than recomputed per branch.
+MATERIALIZE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """Catalyst's size estimate of a DataFrame's optimized plan (file sizes through the plan)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return MATERIALIZE_BYTES + 1
+
+
+def materialize_if_large(df, name: str, threshold: int = MATERIALIZE_BYTES):
+    """``materialize`` when the estimated size exceeds ``threshold``; otherwise ``df`` unchanged."""
+    return materialize(df, name) if estimated_bytes(df) > threshold else df

@@ -14,7 +14,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def hourly(spark, ghi, site=1, start=0):
-    rows = [(site, T0 + dt.timedelta(hours=start + i), float(i + 1), g) for i, g in enumerate(ghi)]
+    rows = [(site, T0 + dt.timedelta(hours=start + i), float(i + 1), None if g is None else float(g)) for i, g in enumerate(ghi)]
     return spark.createDataFrame(rows, "site_id long, cmi_ts timestamp, cmi double, ghi double")
 
 
@@ -147,3 +147,12 @@ def test_sample_exact_counts_and_independence(spark, n):
         per = sampling.sample_exact(df, ["site_id", "cmi_ts"], by=["site_id"]).groupBy("site_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum((F.col("split") == "train").cast("int")).alias("t")).collect()
         assert all(r.t == round(0.8 * r.n) for r in per)
+
+
+def test_stored_path_matches_recomputed(spark):
+    rows = [(i % 3, T0 + dt.timedelta(minutes=7 * i), float(i % 11)) for i in range(400)]
+    df = spark.createDataFrame(rows, "site_id long, cmi_ts timestamp, ghi double")
+    shifts = series.window_shifts(["ghi"], 3, 2)
+    a = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store=False)
+    b = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store=True)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
