@@ -54,6 +54,7 @@ def test_png_round_trip(filt):
 
 
 def test_png_rejects_broken_files():
+    # Truncated and non-image byte strings made up for the test.
     good = make_png(np.zeros((4, 4, 3), dtype=np.uint8), 0)
     assert decode_png(good) is not None
     assert decode_png(b"") is None
