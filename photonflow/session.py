@@ -79,10 +79,8 @@ MATERIALIZE_BYTES = 256 * 1024 * 1024
 
 def estimated_bytes(df) -> int:
     """Catalyst's size estimate of a DataFrame's optimized plan (file sizes through the plan)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return MATERIALIZE_BYTES + 1
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def materialize_if_large(df, name: str, threshold: int = MATERIALIZE_BYTES):
