@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photonflow.functions.hashing import hash32, unit_draw
-from photonflow.session import materialize_if_large
+from photonflow.session import materialize
 
 
 def sample_exact(
@@ -26,8 +26,13 @@ def sample_exact(
     by: Sequence[str] = (),
     split_col: str = "split",
     labels: tuple[str, str] = ("train", "test"),
+    store: bool = True,
 ) -> DataFrame:
-    """Add ``split``: ``labels[0]`` for exactly ``round(fraction * n)`` rows of each group."""
+    """Add ``split``: ``labels[0]`` for exactly ``round(fraction * n)`` rows of each group.
+
+    The hashed input is read three times (histogram, boundary ranks, final cut); with ``store``
+    it is written once to the shared checkpoint folder instead of recomputing its plan.
+    """
     by = list(by)
     key_cols = list(key_cols)
     grp = by or ["__one"]
@@ -35,8 +40,8 @@ def sample_exact(
     if not by:
         h = h.withColumn("__one", F.lit(0))
     h = h.withColumn("__hi", F.shiftright("__h", 16))
-    # Read three times (histogram, boundary ranks, final cut): store it once when large.
-    h = materialize_if_large(h, "sample-exact-input")
+    if store:
+        h = materialize(h, "sample-exact-input")
 
     hist = h.groupBy(*grp, "__hi").agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(*grp).orderBy("__hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -49,7 +49,8 @@ def row_offsets(
     need_before: int = 0,
     need_after: int = 0,
     target_rows: int = DEFAULT_TARGET_ROWS,
-    store: bool | None = None,
+    store_input: bool = True,
+    store_buckets: bool | None = None,
 ) -> DataFrame:
     """Add shifted copies of columns, counted in rows within each key.
 
@@ -59,11 +60,11 @@ def row_offsets(
     columns ``_has_before`` and ``_has_after`` tell whether the row has at least
     that many rows before/after it in its key.
 
-    With ``store`` the input and the bucketed first pass are each written once to the shared
-    checkpoint folder, so the statistics, the inner rows and the edge rows read stored results
-    instead of recomputing the input's plan (Spark does not reuse the shuffles of these
-    differently pruned branches).  By default this happens when Catalyst estimates the input
-    above ``session.MATERIALIZE_BYTES``; small inputs are cheaper to recompute.
+    The input is read by the bucket statistics and by the first pass, and the first pass by
+    the inner and the edge rows; Spark does not reuse the shuffles of these differently pruned
+    branches.  With ``store_input`` the input is written once to the shared checkpoint folder
+    and read back; ``store_buckets`` does the same for the first pass, by default when Catalyst
+    estimates the input above ``session.MATERIALIZE_BYTES``.
     """
     keys = list(keys)
     reach = max([abs(o) for _, _, o in shifts] + [need_before, need_after, 1])
@@ -72,8 +73,9 @@ def row_offsets(
     join_keys = keys or ["__one"]
     if not keys:
         base = base.withColumn("__one", F.lit(0))
-    large = estimated_bytes(base) > MATERIALIZE_BYTES if store is None else store
-    if large:
+    if store_buckets is None:
+        store_buckets = estimated_bytes(base) > MATERIALIZE_BYTES
+    if store_input:
         base = materialize(base, "row-offsets-input")
 
     # Bucket width per key, chosen so that a bucket holds about target_rows rows.
@@ -107,7 +109,7 @@ def row_offsets(
         F.row_number().over(w1).alias("__rn"),
         F.count(F.lit(1)).over(w1_all).alias("__cnt"),
     )
-    if large:
+    if store_buckets:
         stage1 = materialize(stage1, "row-offsets-buckets")
     edge = (F.col("__rn") <= reach) | (F.col("__rn") > F.col("__cnt") - reach)
 

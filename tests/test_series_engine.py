@@ -153,6 +153,8 @@ def test_stored_path_matches_recomputed(spark):
     rows = [(i % 3, T0 + dt.timedelta(minutes=7 * i), float(i % 11)) for i in range(400)]
     df = spark.createDataFrame(rows, "site_id long, cmi_ts timestamp, ghi double")
     shifts = series.window_shifts(["ghi"], 3, 2)
-    a = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store=False)
-    b = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store=True)
+    a = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store_input=False,
+                           store_buckets=False)
+    b = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store_input=True,
+                           store_buckets=True)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
