@@ -351,6 +351,7 @@ UNITS = 50
 EPOCHS = 500
 BATCH_SIZE = 2
 MIN_SITE_WINDOWS = 10
+MODEL_FORMAT = 1  # bump when training or the saved layout changes, so older saved models are not reused
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, settings: dict) -> str:
@@ -381,7 +382,7 @@ def trained_forecaster(spark: SparkSession, data_dir: str, per_site: bool = Fals
     from photonflow.session import checkpoint_root
 
     epochs = EPOCHS if epochs is None else epochs
-    settings = dict(units=UNITS, epochs=epochs, batch=BATCH_SIZE, per_site=per_site, seed=SEED)
+    settings = dict(format=MODEL_FORMAT, units=UNITS, epochs=epochs, batch=BATCH_SIZE, per_site=per_site, seed=SEED)
     root = f"{checkpoint_root(spark)}/photonflow/forecasters/{_fingerprint(spark, data_dir, settings)}"
     ds_path, model_path, hist_path = f"{root}/windows", f"{root}/model", f"{root}/history"
     if not _exists(spark, f"{hist_path}/_SUCCESS"):

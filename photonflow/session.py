@@ -7,6 +7,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -33,21 +34,29 @@ def build_session(master: str | None = None, app_name: str = "photonflow", conf:
     return builder.getOrCreate()
 
 
+def _local_fallback() -> str:
+    return os.path.join(tempfile.gettempdir(), "photonflow-checkpoints")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    local = _local_fallback()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that persist intermediate results need a shared folder"
             )
-        # A single-machine session has no shared storage to name: use a fresh private folder.
-        root = "file://" + tempfile.mkdtemp(prefix="photonflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        # A single-machine session has no shared storage to name: use this machine's own folder,
+        # the same for every session, so saved models are found again by later sessions.
+        os.makedirs(local, exist_ok=True)
+        spark.sparkContext.setCheckpointDir("file://" + local)
+        root = "file://" + local
+    if root.replace("file://", "file:").startswith("file:" + local):
+        # Spark adds a per-context folder below the checkpoint dir; our own paths use the base.
+        root = "file://" + local
     return root.rstrip("/")
 
 
