@@ -70,12 +70,14 @@ class DetectionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         runs = det.latest_runs(batch).select(*RUN_COLS).persist()
+        videos = batch.select("video_id").distinct().persist()
         try:
-            self._apply(spark, runs, batch_id)
+            self._apply(spark, runs, videos, batch_id)
         finally:
             runs.unpersist()
+            videos.unpersist()
 
-    def _apply(self, spark: SparkSession, runs: DataFrame, batch_id: int) -> None:
+    def _apply(self, spark: SparkSession, runs: DataFrame, videos: DataFrame, batch_id: int) -> None:
         state = self._state(spark)
         beaten_batches: list[int] = []
         if state is not None:
@@ -109,14 +111,16 @@ class DetectionSink:
             rows.select(F.col("line").alias("value")).write.mode("overwrite").text(self._dir("log", b))
 
         if self.frames is not None:
-            stored = self.frames.join(first_seen, FRAME, "left_semi")
+            # New frame keys come from one micro-batch, whose size the trigger's intake bounds.
+            stored = self.frames.join(F.broadcast(first_seen), FRAME, "left_semi")
             if self.annotate:
                 stored = frm.annotate_frames(stored, winners, self.categories)
             stored.filter(frm.decodable()).dropDuplicates(FRAME).write.mode("overwrite").parquet(
                 self._dir("frames", batch_id)
             )
 
-        touched = runs.select("video_id").distinct()
+        # Every video of the batch gets a count row, also when none of its runs was delivered.
+        touched = videos
         all_state = spark.read.parquet(self._dir("state")).join(touched, "video_id", "left_semi")
         all_dets = spark.read.parquet(self._dir("detections")).join(touched, "video_id", "left_semi")
         frames_n = all_state.groupBy("video_id").agg(F.count(F.lit(1)).alias("frames"))
