@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photonflow.functions.text import normalize_blanks, path_segment, raw_rating
+from photonflow.session import checkpoint_root
 from photonflow.sources.files import write_files
 
 # The exact rating strings that name a class, and the class each names.
@@ -90,12 +91,14 @@ def class_file_names(labelled: DataFrame) -> DataFrame:
 
 
 def write_by_label(files: DataFrame, labelled: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
-    """Copy each labelled file into ``<root>/cat<label>/``; returns path, label, out_path, length."""
+    """Copy each labelled file into ``<root>/cat<label>/`` now, in one Spark job; returns the
+    manifest (path, label, out_path, length), checkpointed so later actions never copy again."""
+    checkpoint_root(files.sparkSession)
     named = class_file_names(labelled).select(
         "path", "label", F.concat(F.lit("cat"), F.col("label").cast("string"), F.lit("/"), F.col("out_name")).alias("rel_path")
     )
     with_bytes = named.join(files.select("path", "content"), "path")
-    written = write_files(with_bytes, root, mode)
+    written = write_files(with_bytes, root, mode).checkpoint()
     return named.join(written, "rel_path").select("path", "label", "out_path", "length")
 
 

@@ -61,7 +61,7 @@ def run_photo_labelling_job(spark: SparkSession, data_dir: str, class_root: str,
     name list; returns (per-file labels, copies written)."""
     files = photos(spark, data_dir)
     rows = lab.label_files(files).checkpoint()
-    written = lab.write_by_label(files, rows, class_root, mode).checkpoint()
+    written = lab.write_by_label(files, rows, class_root, mode)
     lab.write_unlabeled(rows, unlabeled_path)
     return rows, written
 
@@ -75,7 +75,7 @@ def photo_labelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "write_by_label")
     files = photos(spark, data_dir)
-    return lab.write_by_label(files, lab.label_files(files), root).checkpoint()
+    return lab.write_by_label(files, lab.label_files(files), root)
 
 
 def write_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
