@@ -41,11 +41,23 @@ def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir)
+    """Valid readings under the declared schema; rows missing a key field are written to a quarantine."""
+    return readings_source.read_readings(
+        spark, f"{data_dir.rstrip('/')}/irradiance_readings.parquet", scratch_path(spark, "readings_quarantine")
+    )
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_series(spark, data_dir)
+    """Build the clean series table by upserting the readings in two loads (first and second half of
+    the year by arrival), and read it back; equal to deduplicating all rows at once."""
+    from photonflow.sources.series_table import merge_readings, read_series_table
+
+    path = scratch_path(spark, "series_table")
+    raw = _raw(spark, data_dir)
+    early = F.dayofyear("received_at") <= 182
+    merge_readings(spark, raw.filter(early), path)
+    merge_readings(spark, raw.filter(~early), path)
+    return read_series_table(spark, path)
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
