@@ -15,7 +15,6 @@ therefore spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,6 @@ from photonflow.session import MATERIALIZE_BYTES, estimated_bytes, materialize
 
 DEFAULT_TARGET_ROWS = 200_000
 
-_ROW = "__row"
-
-
 def _order_number(col: str, df: DataFrame) -> Column:
     dtype = dict(df.dtypes)[col]
     if dtype.startswith("timestamp"):
@@ -335,7 +331,3 @@ def validate_readings(raw: DataFrame, late_after_s: int = 3600) -> DataFrame:
         F.max("cmi_ts").alias("last_ts"),
     )
 
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate tables by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)

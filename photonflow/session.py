@@ -91,7 +91,3 @@ def estimated_bytes(df) -> int:
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
 
-
-def materialize_if_large(df, name: str, threshold: int = MATERIALIZE_BYTES):
-    """``materialize`` when the estimated size exceeds ``threshold``; otherwise ``df`` unchanged."""
-    return materialize(df, name) if estimated_bytes(df) > threshold else df

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from photonflow.functions.drawing import draw_boxes
 from photonflow.operators import frames as frm
-from photonflow.sources.video import decode_raw_segments
+from photonflow.sources.video import decode_raw_segments, decode_video_files
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = ("video_id string, frame_idx long, captured_at timestamp, "
@@ -74,3 +74,14 @@ def test_frames_stored_once(spark, tmp_dir):
     assert dict(back.dtypes)["video_id"] == "string"
     frm.write_frames(df.filter(F.col("video_id") == "b"), path)
     assert frm.read_frames(spark, path).count() == 2
+
+
+def test_user_decoder_runs_per_segment(spark):
+    def decoder(content):
+        # A made-up container for the test: one byte per frame, each frame 1 x 1 gray.
+        return [(1, 1, 1, bytes([b])) for b in content]
+
+    files = spark.createDataFrame([("x/cam/5.raw", b"\x01\x02"), ("x/door/0.raw", b"\x03")], "path string, content binary")
+    got = sorted((r.video_id, r.frame_idx, bytes(r.image.data), r.image.mode)
+                 for r in decode_video_files(files, decoder).collect())
+    assert got == [("cam", 5, b"\x01", 0), ("cam", 6, b"\x02", 0), ("door", 0, b"\x03", 0)]

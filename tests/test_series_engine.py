@@ -108,6 +108,9 @@ def test_dedupe_tie_rules(spark):
     assert got[4].cmi == 0.5
     dups = {r.site_id: (r.n, r.versions) for r in series.duplicate_keys(df).collect()}
     assert dups == {1: (2, 2), 2: (2, 2), 3: (2, 2), 4: (3, 2)}
+    with pytest.raises(ValueError):
+        series.assert_unique_keys(df)
+    series.assert_unique_keys(series.dedupe_readings(df))
 
 
 def test_merge_laws(spark, tmp_dir):
