@@ -363,7 +363,7 @@ UNITS = 50
 EPOCHS = 500
 BATCH_SIZE = 2
 MIN_SITE_WINDOWS = 10
-MODEL_FORMAT = 1  # bump when training or the saved layout changes, so older saved models are not reused
+MODEL_FORMAT = 2  # bump when training or the saved layout changes, so older saved models are not reused
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, settings: dict) -> str:

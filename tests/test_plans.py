@@ -30,7 +30,7 @@ def test_row_level_windows_are_bucketed(spark, sf0001):
 
 
 def test_dedupe_combines_before_the_shuffle(spark, sf0001):
-    plan = physical(fq.dedupe_readings(spark, sf0001))
+    plan = physical(fq.clean_series(spark, sf0001))
     assert "partial_max" in plan
 
 
