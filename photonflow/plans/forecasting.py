@@ -8,6 +8,7 @@ same results in plain SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -367,9 +368,6 @@ MODEL_FORMAT = 2  # bump when training or the saved layout changes, so older sav
 
 
 def _fingerprint(spark: SparkSession, data_dir: str, settings: dict) -> str:
-    import hashlib
-    import json
-
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/irradiance_readings.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
