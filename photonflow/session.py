@@ -1,8 +1,9 @@
 """Session settings and shared storage locations.
 
 Jobs that cut lineage or write intermediate tables use the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``); they never fall back to a
-machine-local temporary folder.
+checkpoint folder (``spark.checkpoint.dir``).  Only a single-machine (``local``)
+session without that setting falls back to a folder of its own machine; on a
+cluster the setting is required.
 """
 
 from __future__ import annotations
