@@ -161,3 +161,17 @@ def test_stored_path_matches_recomputed(spark):
     b = series.row_offsets(df, shifts, ["site_id"], "cmi_ts", 3, 1, target_rows=9, store_input=True,
                            store_buckets=True)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_quarantine_splits_rows_missing_keys(spark, tmp_dir):
+    from photonflow.sources import readings
+
+    rows = [(1, T0, 0.1, 1.0, T0), (None, T0, 0.2, 2.0, T0), (2, None, 0.3, None, T0), (3, T0, None, float("nan"), None),
+            (1, T0, 0.1, 1.0, T0)]
+    schema = "site_id long, cmi_ts timestamp, cmi double, ghi double, received_at timestamp"
+    path = f"{tmp_dir}/raw"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    valid = readings.read_readings(spark, path, f"file://{tmp_dir}/quarantine")
+    bad = spark.read.parquet(f"file://{tmp_dir}/quarantine")
+    assert valid.count() == 2 and bad.count() == 3
+    assert valid.columns == bad.columns == ["site_id", "cmi_ts", "cmi", "ghi", "received_at"]
