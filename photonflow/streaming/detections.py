@@ -80,8 +80,12 @@ class DetectionSink:
     def _apply(self, spark: SparkSession, runs: DataFrame, videos: DataFrame, batch_id: int) -> None:
         state = self._state(spark)
         beaten_batches: list[int] = []
+        # The batch's videos: a list bounded by one micro-batch's intake. Filtering the stored state
+        # on it is pushed into the Parquet scan, and state files sorted by frame key let row-group
+        # statistics skip other videos.
+        batch_videos = [r[0] for r in videos.collect()]
         if state is not None:
-            old = state.filter(F.col("batch_id") != batch_id).select(
+            old = state.filter((F.col("batch_id") != batch_id) & F.col("video_id").isin(batch_videos)).select(
                 *FRAME, F.col("started_at").alias("__s"), F.col("finished_at").alias("__f"),
                 F.col("batch_id").alias("__b"),
             )
@@ -98,16 +102,16 @@ class DetectionSink:
         else:
             winners, beaten_keys, first_seen = runs, None, runs.select(*FRAME)
 
-        winners.write.mode("overwrite").parquet(self._dir("state", batch_id))
+        winners.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("state", batch_id))
         for b in beaten_batches:
             kept = spark.read.parquet(self._dir("state", b)).join(beaten_keys, FRAME, "left_anti")
             kept = kept.checkpoint()
-            kept.write.mode("overwrite").parquet(self._dir("state", b))
+            kept.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("state", b))
 
         for b in [batch_id] + beaten_batches:
             current = spark.read.parquet(self._dir("state", b))
             rows = det.detection_log(current, self.categories, self.top_k, self.min_score).checkpoint()
-            rows.write.mode("overwrite").parquet(self._dir("detections", b))
+            rows.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("detections", b))
             rows.select(F.col("line").alias("value")).write.mode("overwrite").text(self._dir("log", b))
 
         if self.frames is not None:
@@ -121,8 +125,9 @@ class DetectionSink:
 
         # Every video of the batch gets a count row, also when none of its runs was delivered.
         touched = videos
-        all_state = spark.read.parquet(self._dir("state")).join(touched, "video_id", "left_semi")
-        all_dets = spark.read.parquet(self._dir("detections")).join(touched, "video_id", "left_semi")
+        in_batch = F.col("video_id").isin(batch_videos)
+        all_state = spark.read.parquet(self._dir("state")).filter(in_batch)
+        all_dets = spark.read.parquet(self._dir("detections")).filter(in_batch)
         frames_n = all_state.groupBy("video_id").agg(F.count(F.lit(1)).alias("frames"))
         dets_n = all_dets.groupBy("video_id").agg(F.count(F.lit(1)).alias("detections"))
         counts = touched.join(frames_n, "video_id", "left").join(dets_n, "video_id", "left").select(
