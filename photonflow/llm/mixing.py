@@ -91,3 +91,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     done = shuffled.join(mine, same, "left").withColumn("copies", F.coalesce("copies", F.lit(0)))
     return done.select("doc_id", "size", "source", "source_size", "target", "copies",
                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with all their columns and ``copies``, how often each is taken.
+
+    ``settings`` are those of ``mix_sources``. Rows with the same id and source share the larger number.
+    """
+    taken = mix_sources(docs, id_col, text_col, source_col, **settings).where("copies > 0")
+    chosen = taken.groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source")).agg(F.max("copies").alias("copies"))
+    same = docs[id_col].eqNullSafe(chosen["__id"]) & docs[source_col].eqNullSafe(chosen["__source"])
+    return docs.join(chosen, same).select(*(docs[c] for c in docs.columns), chosen["copies"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from photonflow.llm import contamination, line_rules, mixing, simhash
+from photonflow.llm import contamination, language, line_rules, mixing, quality, repeats, secrets, simhash, toxicity
 from photonflow.sources.tables import table
 
 
@@ -26,3 +27,41 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document a mix by source weight takes."""
     return mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that occur earlier in the corpus."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, by id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = language.train_language_model(docs.where(~_held_out()))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity_model(docs, table(spark, data_dir, "labels").where(~_held_out()))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, given its text, its source and the source's language section."""
+    docs = table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.train_quality_model(docs, table(spark, data_dir, "labels")))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in documents, with the chance that each is one."""
+    docs = table(spark, data_dir, "documents")
+    return secrets.find_secrets(docs, secrets.train_secret_model(docs))
