@@ -156,13 +156,12 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     comparison reads more than a few numbers, however long the repeat.
     """
     padded = np.concatenate([text, np.zeros(length + _HEAD, np.uint8)])
-    words = _words_at(padded, 0, len(text) + length)
     middle = length - _HEAD
     places = np.flatnonzero(np.isin(np.arange(len(text)) % COVER_PERIOD, COVER))
-    columns = [words[places + k].astype(np.uint64) for k in (*range(0, middle - 8, 8), middle - 8)]
     rank = np.zeros(len(text) + COVER_PERIOD, np.int64)
-    rank[places] = _dense(columns)
-    group = _dense([words[starts + k].astype(np.uint64) for k in (*range(0, _HEAD, 8), *range(middle, length, 8))])
+    rank[places] = _dense(_strings_at(padded, middle, len(text))[places])
+    edges = _strings_at(padded, _HEAD, len(text) + middle)
+    group = _dense(np.stack([edges[starts], edges[starts + middle]], axis=1).view(f"S{2 * _HEAD}").ravel())
     out = np.full(len(starts), -1)
     left, found = np.arange(len(starts)), 0
     while len(left):
@@ -182,15 +181,17 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     return out
 
 
-def _dense(columns: list[np.ndarray]) -> np.ndarray:
-    """Ranks of rows in the order of ``columns``, equal for equal rows."""
-    order = np.lexsort(columns[::-1])
-    new = np.zeros(len(order), bool)
-    for c in columns:
-        s = c[order]
-        new[1:] |= s[1:] != s[:-1]
+def _strings_at(text: np.ndarray, size: int, n: int) -> np.ndarray:
+    """The string of ``size`` bytes at each of the first ``n`` places, as a view of the text."""
+    return np.ndarray((n,), f"S{size}", text, 0, (1,))
+
+
+def _dense(strings: np.ndarray) -> np.ndarray:
+    """Ranks in the order of the strings' bytes, equal for equal strings."""
+    order = np.argsort(strings)
+    ordered = strings[order]
     out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(new)
+    out[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]][: len(order)])
     return out
 
 
