@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from photonflow.ml.cache import load_once
+
 HIST_BINS = 4
 GRID = 2
 
@@ -83,7 +85,7 @@ def features_column(image: str, model_name: str):
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def featurize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        model = _load(model_name)
+        model = load_once(("featurizer", model_name), lambda: _load(model_name))
         for img in batches:
             out = []
             for h, w, c, data in zip(img["height"], img["width"], img["nChannels"], img["data"]):

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from photonflow.session import MATERIALIZE_BYTES, estimated_bytes, materialize
+from photonflow.session import materialize
 
 DEFAULT_TARGET_ROWS = 200_000
 
@@ -29,6 +29,8 @@ def _order_number(col: str, df: DataFrame) -> Column:
         return F.unix_micros(F.col(col).cast("timestamp"))
     if dtype == "date":
         return F.unix_date(F.col(col)).cast("long")
+    if dtype in ("float", "double") or dtype.startswith("decimal"):
+        return F.col(col).cast("double")
     return F.col(col).cast("long")
 
 
@@ -46,7 +48,7 @@ def row_offsets(
     need_after: int = 0,
     target_rows: int = DEFAULT_TARGET_ROWS,
     store_input: bool = True,
-    store_buckets: bool | None = None,
+    store_buckets: bool = False,
 ) -> DataFrame:
     """Add shifted copies of columns, counted in rows within each key.
 
@@ -59,8 +61,7 @@ def row_offsets(
     The input is read by the bucket statistics and by the first pass, and the first pass by
     the inner and the edge rows; Spark does not reuse the shuffles of these differently pruned
     branches.  With ``store_input`` the input is written once to the shared checkpoint folder
-    and read back; ``store_buckets`` does the same for the first pass, by default when Catalyst
-    estimates the input above ``session.MATERIALIZE_BYTES``.
+    and read back; ``store_buckets`` does the same for the first pass.
     """
     keys = list(keys)
     reach = max([abs(o) for _, _, o in shifts] + [need_before, need_after, 1])
@@ -69,25 +70,15 @@ def row_offsets(
     join_keys = keys or ["__one"]
     if not keys:
         base = base.withColumn("__one", F.lit(0))
-    if store_buckets is None:
-        store_buckets = estimated_bytes(base) > MATERIALIZE_BYTES
     if store_input:
         base = materialize(base, "row-offsets-input")
 
-    # Bucket width per key, chosen so that a bucket holds about target_rows rows.
-    stats = base.groupBy(*join_keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1")
-    )
-    stats = stats.withColumn(
-        "__width",
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("__t1") - F.col("__t0") + 1) * F.lit(float(target_rows)) / F.col("__n")).cast("long"),
-        ),
-    ).select(*join_keys, "__t0", "__width")
-    bucketed = base.join(stats, join_keys).withColumn(
-        "__bucket", F.floor((F.col(t) - F.col("__t0")) / F.col("__width")).cast("long")
-    ).drop("__t0", "__width")
+    # One bucket width for all keys, from the densest stretch (a day, for times) of any key: no bucket
+    # there holds much more than target_rows rows, and one stray value far away changes nothing.
+    stretch = 86_400_000_000 if dict(df.dtypes)[order_by].startswith("timestamp") else 1_000
+    dense = base.groupBy(*join_keys, F.floor(F.col(t) / stretch)).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    width = max(1, int(stretch * target_rows / (dense or 1)))
+    bucketed = base.withColumn("__bucket", F.floor(F.col(t) / width).cast("long"))
 
     w1 = Window.partitionBy(*join_keys, "__bucket").orderBy(t)
     w1_all = Window.partitionBy(*join_keys, "__bucket")

@@ -8,9 +8,6 @@ same results in plain SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -364,57 +361,36 @@ UNITS = 50
 EPOCHS = 500
 BATCH_SIZE = 2
 MIN_SITE_WINDOWS = 10
-MODEL_FORMAT = 2  # bump when training or the saved layout changes, so older saved models are not reused
-
-
-def _fingerprint(spark: SparkSession, data_dir: str, settings: dict) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/irradiance_readings.parquet")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    summary = fs.getContentSummary(path)
-    text = json.dumps([str(fs.makeQualified(path)), status.getModificationTime(), summary.getLength(), settings])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def trained_forecaster(spark: SparkSession, data_dir: str, per_site: bool = False, epochs: int | None = None):
-    """The forecaster for this table (global, or one per site), training it on first use.
+    """Train a forecaster on this table (global, or one per site).
 
-    Returns ``(model, history, model_path, dataset)``.
+    Returns ``(model, history, model_path, dataset)``; every call trains anew and saves its model in a
+    folder of its own.
     """
     from photonflow.operators import forecast as fo
-    from photonflow.session import checkpoint_root
 
     epochs = EPOCHS if epochs is None else epochs
-    settings = dict(format=MODEL_FORMAT, units=UNITS, epochs=epochs, batch=BATCH_SIZE, per_site=per_site, seed=SEED)
-    root = f"{checkpoint_root(spark)}/photonflow/forecasters/{_fingerprint(spark, data_dir, settings)}"
+    root = scratch_path(spark, "forecasters")
     ds_path, model_path, hist_path = f"{root}/windows", f"{root}/model", f"{root}/history"
-    if not _exists(spark, f"{hist_path}/_SUCCESS"):
-        by = ["site_id"] if per_site else []
-        model_windows(spark, data_dir, by=by).write.mode("overwrite").parquet(ds_path)
-        ds = spark.read.parquet(ds_path)
-        if per_site:
-            # Only sites with at least MIN_SITE_WINDOWS windows get a model.
-            sizes = ds.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SITE_WINDOWS)
-            ds = ds.join(sizes.select("site_id"), "site_id", "left_semi")
-        train, test = ds.filter(F.col("split") == "train"), ds.filter(F.col("split") == "test")
-        model, hist = fo.fit_forecaster(
-            train, test, keys=by, units=UNITS, epochs=epochs, batch_size=BATCH_SIZE, seed=SEED
-        )
-        model.save(spark, model_path)
-        hist.write.mode("overwrite").parquet(hist_path)
+    by = ["site_id"] if per_site else []
+    model_windows(spark, data_dir, by=by).write.parquet(ds_path)
     ds = spark.read.parquet(ds_path)
-    return fo.Forecaster.load(spark, model_path), spark.read.parquet(hist_path), model_path, ds
+    trainable = ds
+    if per_site:
+        # Only sites with at least MIN_SITE_WINDOWS windows get a model.
+        sizes = ds.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SITE_WINDOWS)
+        trainable = ds.join(sizes.select("site_id"), "site_id", "left_semi")
+    train, test = trainable.filter(F.col("split") == "train"), trainable.filter(F.col("split") == "test")
+    model, hist = fo.fit_forecaster(train, test, keys=by, units=UNITS, epochs=epochs, batch_size=BATCH_SIZE, seed=SEED)
+    model.save(spark, model_path)
+    hist.write.parquet(hist_path)
+    return model, spark.read.parquet(hist_path), model_path, ds
 
 
 def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train (or load) the global forecaster and list its weight tensors."""
+    """Train the global forecaster and list its weight tensors."""
     from photonflow.ml.lstm import views
 
     model, _, path, _ = trained_forecaster(spark, data_dir)

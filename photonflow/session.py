@@ -81,14 +81,3 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-# Inputs estimated above this size are written once rather than recomputed per branch.
-MATERIALIZE_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df) -> int:
-    """Catalyst's size estimate of a DataFrame's optimized plan (file sizes through the plan)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-

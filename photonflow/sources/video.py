@@ -33,8 +33,8 @@ def _segment_keys(path: str = "path"):
 def decode_raw_segments(files: DataFrame, width: int, height: int, channels: int = 3, mode: int = MODE_BGR) -> DataFrame:
     """Slice uncompressed segments into frames: ``video_id, frame_idx, image``.
 
-    Frame ``i`` of a segment gets ``frame_idx = first_frame_idx + i``.  A trailing partial
-    frame is dropped.
+    Frame ``i`` of a segment gets ``frame_idx = first_frame_idx + i``.  ``partial_frames`` lists
+    the segments that end in a partial frame, which is no frame here.
     """
     size = width * height * channels
     video_id, first = _segment_keys()
@@ -58,6 +58,12 @@ def decode_raw_segments(files: DataFrame, width: int, height: int, channels: int
     )
 
 
+def partial_frames(files: DataFrame, width: int, height: int, channels: int = 3) -> DataFrame:
+    """``(path, left_over)``: segments whose size is no whole number of frames, with the bytes left over."""
+    left = (F.octet_length("content") % F.lit(width * height * channels)).cast("long")
+    return files.select("path", left.alias("left_over")).filter("left_over > 0")
+
+
 def decode_video_files(files: DataFrame, decoder: Callable) -> DataFrame:
     """Decode segments with ``decoder(content) -> [(h, w, c, pixels), ...]`` on executors."""
     video_id, first = _segment_keys()

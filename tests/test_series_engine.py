@@ -175,3 +175,20 @@ def test_quarantine_splits_rows_missing_keys(spark, tmp_dir):
     bad = spark.read.parquet(f"file://{tmp_dir}/quarantine")
     assert valid.count() == 2 and bad.count() == 3
     assert valid.columns == bad.columns == ["site_id", "cmi_ts", "cmi", "ghi", "received_at"]
+
+
+def test_busy_site_is_spread_whatever_the_broadcast_limit(spark):
+    rows = [(1, T0 + dt.timedelta(seconds=20 * i), float(i)) for i in range(20_000)] + [(2, T0, 1.0)]
+    rows.append((1, T0 + dt.timedelta(days=20_000), 0.0))  # a stray date
+    df = spark.createDataFrame(rows, "site_id long, cmi_ts timestamp, ghi double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = series.row_offsets(df, series.window_shifts(["ghi"], 3, 2), ["site_id"], "cmi_ts", 3, 1, target_rows=500)
+        tasks = [r["count"] for r in out.filter("site_id = 1").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert sum(tasks) == 20_001 and len(tasks) >= 6 and max(tasks) < 8_000
