@@ -1,20 +1,17 @@
 """Streaming detection: detector results as they arrive, to a replay-safe detection log.
 
-State is a table of each frame's winning (latest delivered) run, stored in one
-folder per micro-batch: ``state/batch_id=N`` holds the frames whose current
-result arrived in batch N.  A batch
+Every frame has one winning (latest delivered) run, and belongs to the part named
+after the micro-batch that brought it.  A batch
 
 1. reduces its rows to one delivered run per frame (one pass, persisted),
-2. compares them with the stored winners of earlier batches (key columns only),
-3. rewrites its own folder, and the folders of earlier batches whose frames it
-   supersedes (a retry with a later start),
-4. derives every output for exactly those batch folders: typed detections, text
-   log lines, first-seen frames (optionally annotated) and updated per-video
-   counts.
-
-Each folder is rewritten whole, so a replayed batch after a restart produces
-the same folders again, and a frame's detections are always held by exactly
-one batch: the union of all folders equals the batch job's result.
+2. compares them with the stored winners of its videos (key columns only),
+3. writes its own part, and new versions of the parts that lose frames to it
+   (a retry with a later start): runs, typed detections, log lines and frames,
+4. adds the differences to its videos' counts,
+5. publishes all of it with one manifest.
+
+A stop before the last step changes nothing that readers see, and a repeated batch
+starts from the state before it, so a frame's result is always held exactly once.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from photonflow.operators import detections as det
 from photonflow.operators import frames as frm
 from photonflow.schemas import DETECTOR_OUTPUTS
-from photonflow.sources.upsert import fs_exists
+from photonflow.sources.snapshots import Update, current_paths
 
 FRAME = det.FRAME
 RUN_COLS = FRAME + det.RUN_FIELDS
@@ -40,12 +37,17 @@ def detector_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
 
 
+def _tally(rows: DataFrame, frames: int, detections: int) -> DataFrame:
+    """A count difference for each row's video."""
+    return rows.select("video_id", F.lit(frames).cast("long").alias("frames"), F.lit(detections).cast("long").alias("detections"))
+
+
 class DetectionSink:
-    """``foreachBatch`` sink writing state and outputs under ``root``.
+    """``foreachBatch`` sink writing state and outputs under ``root``, which serves one stream.
 
     Outputs: ``detections`` (typed rows with ``line``), ``log`` (text), ``frames`` (each frame
-    stored once, when a video frame table is given), ``counts`` (per-video counts updated by each
-    batch).  All are partitioned by ``batch_id``.
+    stored once, when a video frame table is given; redrawn after a retry when annotated), and
+    ``counts`` (per-video counts updated by each batch).
     """
 
     def __init__(self, root: str, categories: DataFrame, frames: DataFrame | None = None,
@@ -57,16 +59,6 @@ class DetectionSink:
         self.top_k = top_k
         self.min_score = min_score
 
-    def _dir(self, name: str, batch_id: int | None = None) -> str:
-        base = f"{self.root}/{name}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
-
-    def _state(self, spark: SparkSession) -> DataFrame | None:
-        path = self._dir("state")
-        if not fs_exists(spark, path):
-            return None
-        return spark.read.parquet(path)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         runs = det.latest_runs(batch).select(*RUN_COLS).persist()
@@ -78,63 +70,70 @@ class DetectionSink:
             videos.unpersist()
 
     def _apply(self, spark: SparkSession, runs: DataFrame, videos: DataFrame, batch_id: int) -> None:
-        state = self._state(spark)
-        beaten_batches: list[int] = []
-        # The batch's videos: a list bounded by one micro-batch's intake. Filtering the stored state
-        # on it is pushed into the Parquet scan, and state files sorted by frame key let row-group
-        # statistics skip other videos.
-        batch_videos = [r[0] for r in videos.collect()]
-        if state is not None:
-            old = state.filter((F.col("batch_id") != batch_id) & F.col("video_id").isin(batch_videos)).select(
-                *FRAME, F.col("started_at").alias("__s"), F.col("finished_at").alias("__f"),
-                F.col("batch_id").alias("__b"),
+        update = Update(spark, self.root, batch_id)
+        part = str(batch_id)
+        # The batch's videos: a list bounded by one micro-batch's intake. Filters on it are pushed into
+        # the Parquet scans, and files sorted by frame key let row-group statistics skip other videos.
+        in_batch = F.col("video_id").isin([r[0] for r in videos.collect()])
+        winners, first_seen, beaten, losers = runs, runs.select(*FRAME), None, []
+        if stored := update.paths("runs"):
+            old = spark.read.parquet(*stored.values()).where(in_batch).select(
+                *FRAME, F.struct("started_at", "finished_at").alias("__old"), F.col("part").alias("__part"),
             )
-            # Materialized before any folder is rewritten, so later steps never read replaced files.
             joined = runs.join(old, FRAME, "left").checkpoint()
-            newer = F.col("__b").isNull() | (
-                F.struct("started_at", "finished_at") > F.struct("__s", "__f")
-            )
-            winners = joined.filter(newer).select(*RUN_COLS)
-            superseded = joined.filter(newer & F.col("__b").isNotNull())
-            beaten_batches = sorted(r[0] for r in superseded.select("__b").distinct().collect())
-            beaten_keys = superseded.select(*FRAME)
-            first_seen = joined.filter(F.col("__b").isNull()).select(*FRAME)
-        else:
-            winners, beaten_keys, first_seen = runs, None, runs.select(*FRAME)
-
-        winners.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("state", batch_id))
-        for b in beaten_batches:
-            kept = spark.read.parquet(self._dir("state", b)).join(beaten_keys, FRAME, "left_anti")
-            kept = kept.checkpoint()
-            kept.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("state", b))
-
-        for b in [batch_id] + beaten_batches:
-            current = spark.read.parquet(self._dir("state", b))
-            rows = det.detection_log(current, self.categories, self.top_k, self.min_score).checkpoint()
-            rows.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(self._dir("detections", b))
-            rows.select(F.col("line").alias("value")).write.mode("overwrite").text(self._dir("log", b))
+            newer = F.col("__part").isNull() | (F.struct("started_at", "finished_at") > F.col("__old"))
+            winners = joined.where(newer).select(*RUN_COLS)
+            first_seen = joined.where("__part is null").select(*FRAME)
+            replaced = joined.where(newer & F.col("__part").isNotNull())
+            beaten = replaced.select(*FRAME)
+            losers = sorted(r[0] for r in replaced.select("__part").distinct().collect())
+
+        changes = [_tally(videos, 0, 0), _tally(first_seen, 1, 0)]
+        for loser in losers:
+            lost = spark.read.parquet(update.paths("detections")[loser]).join(beaten, FRAME, "left_semi")
+            changes.append(_tally(lost, 0, -1))
+            for name in ("runs", "detections", "frames"):
+                if name != "frames" or (self.frames is not None and self.annotate):
+                    rest = spark.read.parquet(update.paths(name)[loser]).join(beaten, FRAME, "left_anti")
+                    rest.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(update.replace(name, loser))
+            self._write_log(spark, update, loser)
+
+        winners.withColumn("part", F.lit(part)).sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(
+            update.replace("runs", part)
+        )
+        found = det.detection_log(winners, self.categories, self.top_k, self.min_score)
+        found.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(update.replace("detections", part))
+        self._write_log(spark, update, part)
+        changes.append(_tally(spark.read.parquet(update.paths("detections")[part]), 0, 1))
 
         if self.frames is not None:
-            # New frame keys come from one micro-batch, whose size the trigger's intake bounds.
-            stored = self.frames.join(F.broadcast(first_seen), FRAME, "left_semi")
+            wanted = winners.select(*FRAME) if self.annotate else first_seen
+            images = self.frames.where(in_batch & frm.decodable()).join(wanted, FRAME, "left_semi").dropDuplicates(FRAME)
             if self.annotate:
-                stored = frm.annotate_frames(stored, winners, self.categories)
-            stored.filter(frm.decodable()).dropDuplicates(FRAME).write.mode("overwrite").parquet(
-                self._dir("frames", batch_id)
-            )
-
-        # Every video of the batch gets a count row, also when none of its runs was delivered.
-        touched = videos
-        in_batch = F.col("video_id").isin(batch_videos)
-        all_state = spark.read.parquet(self._dir("state")).filter(in_batch)
-        all_dets = spark.read.parquet(self._dir("detections")).filter(in_batch)
-        frames_n = all_state.groupBy("video_id").agg(F.count(F.lit(1)).alias("frames"))
-        dets_n = all_dets.groupBy("video_id").agg(F.count(F.lit(1)).alias("detections"))
-        counts = touched.join(frames_n, "video_id", "left").join(dets_n, "video_id", "left").select(
-            "video_id", F.coalesce("frames", F.lit(0)).cast("long").alias("frames"),
-            F.coalesce("detections", F.lit(0)).cast("long").alias("detections"),
-        )
-        counts.write.mode("overwrite").parquet(self._dir("counts", batch_id))
+                images = frm.annotate_frames(images, winners, self.categories)
+            images.sortWithinPartitions(*FRAME).write.mode("overwrite").parquet(update.replace("frames", part))
+
+        if counted := update.paths("counts"):
+            changes.append(_latest_counts(spark.read.parquet(*counted.values()).where(in_batch)))
+        counts = changes[0]
+        for change in changes[1:]:
+            counts = counts.union(change)
+        counts.groupBy("video_id").agg(
+            F.sum("frames").alias("frames"), F.sum("detections").alias("detections")
+        ).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(update.replace("counts", part))
+        update.publish()
+
+    @staticmethod
+    def _write_log(spark: SparkSession, update: Update, part: str) -> None:
+        lines = spark.read.parquet(update.paths("detections")[part]).select(F.col("line").alias("value"))
+        lines.write.mode("overwrite").text(update.replace("log", part))
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("batch_id", "frames", "detections")).alias("__c")
+    return counts.groupBy("video_id").agg(latest).select(
+        "video_id", F.col("__c.frames").alias("frames"), F.col("__c.detections").alias("detections")
+    )
 
 
 def start_detection_stream(stream: DataFrame, sink: DetectionSink, checkpoint: str, available_now: bool = True):
@@ -144,21 +143,17 @@ def start_detection_stream(stream: DataFrame, sink: DetectionSink, checkpoint: s
 
 
 def read_detections(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/detections").drop("batch_id")
+    return spark.read.parquet(*current_paths(spark, root, "detections"))
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.text(f"{root.rstrip('/')}/log").select(F.col("value").alias("line"))
+    return spark.read.text(current_paths(spark, root, "log")).select(F.col("value").alias("line"))
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """The latest emitted count row of every video."""
-    counts = spark.read.parquet(f"{root.rstrip('/')}/counts")
-    latest = F.max(F.struct("batch_id", "frames", "detections")).alias("__c")
-    return counts.groupBy("video_id").agg(latest).select(
-        "video_id", F.col("__c.frames").alias("frames"), F.col("__c.detections").alias("detections")
-    )
+    return _latest_counts(spark.read.parquet(*current_paths(spark, root, "counts")))
 
 
 def read_stored_frames(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/frames").drop("batch_id")
+    return spark.read.parquet(*current_paths(spark, root, "frames"))
