@@ -18,19 +18,20 @@ FRAME = ["video_id", "frame_idx"]
 RUN_FIELDS = ["started_at", "finished_at", "num_detections", "detection_scores", "detection_classes", "detection_boxes"]
 
 
-def latest_runs(outputs: DataFrame) -> DataFrame:
+def latest_runs(outputs: DataFrame, fields: list[str] = RUN_FIELDS) -> DataFrame:
     """One row per frame with a delivered run (``finished_at`` not null): the run with the
-    greatest ``started_at`` (ties: greatest ``finished_at``), its arrays, and ``runs``, the
-    number of runs of the frame, delivered or not."""
-    delivered = F.when(F.col("finished_at").isNotNull(), F.struct(*RUN_FIELDS))
+    greatest ``started_at`` (ties: greatest ``finished_at``), and ``runs``, the number of runs of
+    the frame, delivered or not. ``fields``, a leading part of ``RUN_FIELDS``, says what to read and
+    shuffle of each run; without the arrays that is little."""
+    delivered = F.when(F.col("finished_at").isNotNull(), F.struct(*fields))
     per_frame = outputs.groupBy(*FRAME).agg(F.max(delivered).alias("__run"), F.count(F.lit(1)).alias("runs"))
     return per_frame.filter(F.col("__run").isNotNull()).select(
-        *FRAME, *[F.col(f"__run.{f}").alias(f) for f in RUN_FIELDS], F.col("runs").cast("long")
+        *FRAME, *[F.col(f"__run.{f}").alias(f) for f in fields], F.col("runs").cast("long")
     )
 
 
 def latest_inference(outputs: DataFrame) -> DataFrame:
-    return latest_runs(outputs).select(*FRAME, "started_at", "finished_at", "num_detections", "runs")
+    return latest_runs(outputs, ["started_at", "finished_at", "num_detections"])
 
 
 def _box(boxes: Column, i: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from photonflow.functions.text import normalize_blanks, path_segment, raw_rating
 from photonflow.session import checkpoint_root
-from photonflow.sources.files import write_files
+from photonflow.sources.files import create_folders, write_files
 
 # The exact rating strings that name a class, and the class each names.
 CLASS_RATINGS = {"1": 1, "2": 2, "3": 3, "4": 4, "5": 5}
@@ -92,8 +92,14 @@ def class_file_names(labelled: DataFrame) -> DataFrame:
 
 def write_by_label(files: DataFrame, labelled: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
     """Copy each labelled file into ``<root>/cat<label>/`` now, in one Spark job; returns the
-    manifest (path, label, out_path, length), checkpointed so later actions never copy again."""
+    manifest (path, label, out_path, length), checkpointed so later actions never copy again.
+
+    All class folders are created, also those that get no file. With ``mode="error"`` none of them may
+    exist before. ``overwrite`` replaces files of the same name; it deletes nothing, so a photo whose
+    rating has changed since an earlier copy to the same ``root`` is then found under both ratings."""
     checkpoint_root(files.sparkSession)
+    folders = [f"cat{c}" for c in CLASS_RATINGS.values()]
+    create_folders(files.sparkSession, root, folders, must_be_new=mode in ("error", "errorifexists"))
     named = class_file_names(labelled).select(
         "path", "label", F.concat(F.lit("cat"), F.col("label").cast("string"), F.lit("/"), F.col("out_name")).alias("rel_path")
     )

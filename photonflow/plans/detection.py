@@ -115,7 +115,7 @@ def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = table(spark, data_dir, "video_frames")
     frm.quarantine_frames(frames, scratch_path(spark, "undecodable_frames"))
-    return frm.validate_frames(frames, runs(spark, data_dir))
+    return frm.validate_frames(frames, latest_inference(spark, data_dir))
 
 
 def run_video_detection_job(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:

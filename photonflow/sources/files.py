@@ -17,6 +17,23 @@ from pyspark.sql import types as T
 MODES = ("overwrite", "append", "error", "errorifexists", "ignore")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system named, so that tasks find the same folder as the session does."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(file).toString()
+
+
+def create_folders(spark: SparkSession, root: str, names: Sequence[str], must_be_new: bool = False) -> None:
+    """Create the named folders under ``root``; with ``must_be_new``, fail before that if one exists."""
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{n}") for n in names]
+    fs = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for p in paths:
+        if must_be_new and fs.exists(p):
+            raise FileExistsError(p.toString())
+    for p in paths:
+        fs.mkdirs(p)
+
+
 def _fs(uri: str):
     from pyarrow import fs
 
@@ -47,7 +64,7 @@ def write_files(df: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
         [T.StructField("rel_path", T.StringType()), T.StructField("out_path", T.StringType()),
          T.StructField("length", T.LongType())]
     )
-    base = root.rstrip("/")
+    base = qualified(df.sparkSession, root).rstrip("/")
 
     def run(batches):
         from pyarrow import fs as pafs
@@ -92,7 +109,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str], with_cont
     Columns: ``folder``, ``path``, ``length`` (and ``content`` when asked).  Missing folders
     list nothing.
     """
-    base = root.rstrip("/")
+    base = qualified(spark, root).rstrip("/")
     fields = [T.StructField("folder", T.StringType()), T.StructField("path", T.StringType()),
               T.StructField("length", T.LongType())]
     if with_content:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from photonflow.functions.drawing import draw_boxes
 from photonflow.operators import frames as frm
+from photonflow.schemas import DETECTOR_OUTPUTS
 from photonflow.sources.video import decode_raw_segments, decode_video_files
 
 T0 = dt.datetime(2024, 1, 1)
@@ -53,6 +54,24 @@ def test_annotate_draws_only_strong_boxes(spark):
     assert not out[1].any()  # a score of exactly 0.5 is not drawn
 
 
+def test_captions_name_the_class():
+    black = np.zeros((24, 40, 3), dtype=np.uint8)
+    box, ids = np.array([[0.5, 0.1, 0.9, 0.6]]), np.array([1])
+    cat, dog, none = (draw_boxes(black, box, ids, 1, c) for c in (["cat 90%"], ["dog 90%"], None))
+    assert (cat != dog).any() and (cat[12:] == dog[12:]).all()
+    assert not none[:12].any()
+    edge = draw_boxes(black[:4], np.array([[0.0, 0.9, 1.0, 1.0]]), ids, 1, ["a long name ß 5%"])
+    assert edge.shape == (4, 40, 3)
+
+
+def test_annotated_frames_show_class_names(spark):
+    frames = frame_rows(spark, [("v", 0, 24, 40, 3, bytes(24 * 40 * 3))])
+    runs = spark.createDataFrame([("v", 0, T0, T0, 1.0, [0.9], [1.0], [[0.5, 0.1, 0.9, 0.6]])], DETECTOR_OUTPUTS)
+    drawn = {bytes(frm.annotate_frames(frames, runs, names).first().image.data)
+             for names in (None, *(spark.createDataFrame([(1, n)], "class_id int, class_name string") for n in ("cat", "dog")))}
+    assert len(drawn) == 3
+
+
 def test_raw_segments_decode_in_order(spark):
     px = [np.full((2, 3, 3), i, dtype=np.uint8).tobytes() for i in range(5)]
     files = spark.createDataFrame(

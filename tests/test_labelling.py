@@ -6,7 +6,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from photonflow.operators import labeling as lab
 from photonflow.plans import labelling as pl
 from tests.compare import assert_same
 
@@ -82,6 +84,19 @@ def test_write_by_label_keeps_every_file(spark, case):
             assert f.read() == ref[r.path]["content"]
 
 
+def test_class_folders_and_save_modes(spark, tmp_dir):
+    files = spark.createDataFrame([("in/a.png", b"abc")], "path string, content binary")
+    rows = spark.createDataFrame([("in/a.png", "a.png", 3)], "path string, name string, label int")
+    lab.write_by_label(files, rows, tmp_dir, "error")
+    assert sorted(os.listdir(tmp_dir)) == ["cat1", "cat2", "cat3", "cat4", "cat5"]
+    with pytest.raises(FileExistsError):
+        lab.write_by_label(files, rows, tmp_dir, "error")
+    changed = files.withColumn("content", F.lit(b"xyz"))
+    lab.write_by_label(changed, rows, tmp_dir, "overwrite")
+    with open(f"{tmp_dir}/cat3/a.png", "rb") as f:
+        assert f.read() == b"xyz"
+
+
 def test_label_from_folder_and_unlabeled_list(spark, case):
     d, ref = case
     got = pl.label_from_folder(spark, d).collect()
