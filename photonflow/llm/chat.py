@@ -6,8 +6,11 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 import tiktoken
@@ -71,23 +74,51 @@ def _counted(turns: DataFrame, tokenizer_path: str | None) -> DataFrame:
             sizes = pa.array([len(tokenizer.encode_ordinary(f)) for f in formatted], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sizes], [*batch.schema.names, "tokens"])
 
-    return turns.mapInArrow(run, "conv_id long, turn long, role string, text string, tokens long")
+    return turns.mapInArrow(run, "conv_id long, place long, role string, text string, tokens long")
 
 
-def _write(system: dict | None, turns: list[dict]) -> tuple[int, str, list[dict], int]:
+def cut_windows(turns: Iterable[tuple[str, int]], budget: int, history: int) -> Iterator[tuple[int, int, int]]:
+    """``(start, first, stop)`` for each window of a conversation, given each turn's role and tokens.
+
+    A window holds the turns from ``start`` up to ``stop``, of which those before ``first`` repeat
+    others. An opening system turn is part of every window, whether or not ``start`` reaches it.
+    Only the sizes of the turns that fit one budget are held.
+    """
+    free, first, used = budget, 0, 0
+    recent, total, stop = deque(), 0, 0
+    for place, (role, tokens) in enumerate(turns):
+        stop = place + 1
+        if place == 0 and role == "system":
+            free = budget - tokens
+            continue
+        if place > first and used + tokens > free:
+            yield min(first, place - len(recent)), first, place
+            first, used = place, tokens
+            for t in reversed(recent):
+                answered = role == TARGET_ROLE and used == tokens
+                if used + t > free or (used + t - tokens > history and not answered):
+                    break
+                used += t
+        else:
+            used += tokens
+        recent.append(tokens)
+        total += tokens
+        while recent and total > free:
+            total -= recent.popleft()
+    if stop:
+        yield min(first, stop - len(recent)), first, stop
+
+
+def _write(first: int, turns: list[dict]) -> tuple[int, str, list[dict], int]:
     """One window: its number of repeated turns, text, learned stretches and tokens."""
-    own = [t for t in turns if not t["repeated"]]
-    before = [t for t in turns if t["repeated"]]
-    if system and own[0]["place"] > 0:
-        before = [system, *(t for t in before if t["place"] > 0)]
     text, size, learned = [], 0, []
-    for i, t in enumerate([*before, *own]):
+    for t in turns:
         block, start, stop = format_turn(t["role"], t["text"])
-        if i >= len(before) and t["role"] == TARGET_ROLE:
+        if t["place"] >= first and t["role"] == TARGET_ROLE:
             learned.append({"start": size + start, "stop": size + stop})
         text.append(block)
         size += len(block)
-    return len(before), "".join(text), learned, sum(t["tokens"] for t in (*before, *own))
+    return sum(t["place"] < first for t in turns), "".join(text), learned, sum(t["tokens"] for t in turns)
 
 
 def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY,
@@ -95,51 +126,46 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     """``(conv_id, first_turn, repeated, text, learned, tokens)``: conversations cut into windows.
 
     ``conversations`` has ``conv_id, turn, role, text``; turns are taken by number, nulls first, and
-    then by role and text. Null roles and texts count as empty. The running total of a conversation's
-    tokens is laid over a grid, and whole turns that start in one cell form a window of at most
-    ``budget`` tokens. A turn longer than a cell gets a window of its own, the only kind that can
-    exceed the budget. Every window begins with the conversation's opening system turn, if it has one,
-    and with the turns that start in the last ``history`` tokens before its cell. The first
+    then by role and text. Null roles and texts count as empty. A conversation of at most ``budget``
+    tokens is one window. A longer one is cut between turns, each window taking turns until the next
+    would exceed the budget. Every window begins with the conversation's opening system turn, if it has
+    one, and with as many of the turns just before its own as fit. Room is kept for the last ``history``
+    tokens of these, and for the turn that an assistant turn answers, whatever its length. Only a turn
+    that does not fit beside the system turn exceeds the budget, in a window of its own. The first
     ``repeated`` turns of a window repeat others; ``learned`` lists the character ranges of the
     assistant texts among the rest, so that each is learned once. ``tokenizer_path`` is a rank file
     that every executor can read, by default one in the folder that ``TOKENIZER_DIR`` names.
+
+    Cuts depend on each other, so one task takes a conversation's turn sizes in order; texts are dealt
+    out by window.
     """
     turns = conversations.select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"),
-        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-    )
-    sized = materialize(_counted(turns, tokenizer_path), "turns")
-    opening = F.struct(F.col("turn").isNotNull().alias("known"), "turn", "role", "text", "tokens")
-    system = sized.groupBy("conv_id").agg(F.min(opening).alias("system")).where("system.role = 'system'")
-    system = system.select(F.col("conv_id").alias("__conv"), F.struct(
-        F.lit(0).cast("long").alias("place"), F.lit(True).alias("repeated"), "system.role", "system.text", "system.tokens",
-    ).alias("system"))
-    same = F.col("conv_id").eqNullSafe(F.col("__conv"))
-    free = F.lit(budget - history) - F.coalesce(F.col("system.tokens"), F.lit(0))
-    rows = (
-        sized.join(system.select("__conv", F.struct("system.tokens").alias("system")), same, "left")
-        .withColumn("cell_tokens", F.greatest(F.floor(free / 3), F.lit(budget // 16)))
-        .withColumn("long", (F.col("tokens") > F.col("cell_tokens")).cast("long"))
-        .withColumn("one", F.lit(1))
-        .select("conv_id", "turn", "role", "text", "tokens", "cell_tokens", "long", "one")
-    )
-    placed = running_totals(rows, ["conv_id"], F.floor(F.col("turn") / TURNS_PER_BUCKET), ["turn", "role", "text"],
-                            {"before": "tokens", "long_before": "long", "place": "one"})
-    cell = F.floor(F.col("before") / F.col("cell_tokens"))
-    near_end = (F.col("long") == 0) & (F.col("before") >= (cell + 1) * F.col("cell_tokens") - history)
-    # Each turn goes to its own window and, near the end of its cell, to the next one as history.
-    spread = placed.withColumn("cell", F.explode(F.when(near_end, F.array(cell, cell + 1)).otherwise(F.array(cell))))
-    windows = spread.groupBy("conv_id", "cell", "long_before", "long").agg(
-        F.sort_array(F.collect_list(F.struct("place", (F.col("cell") > cell).alias("repeated"), "role", "text", "tokens"))).alias("turns")
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.lit(1).alias("one"),
     )
-    windows = windows.where(F.exists("turns", lambda t: ~t["repeated"])).join(system, same, "left").select("conv_id", "turns", "system")
+    placed = running_totals(turns, ["conv_id"], F.floor(F.col("turn") / TURNS_PER_BUCKET), ["turn", "role", "text"], {"place": "one"})
+    sized = materialize(_counted(placed.select("conv_id", "place", "role", "text"), tokenizer_path), "turns")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+        found = ((conv, *w) for conv, own in groupby(rows, itemgetter(0)) for w in cut_windows((r[2:] for r in own), budget, history))
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], ["conv", "start", "first", "stop"])
+
+    sizes = sized.select("conv_id", "place", "role", "tokens").repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    cuts = sizes.mapInArrow(cut, "conv long, start long, first long, stop long")
+    # The opening turn goes to every window, and stays there if it is a system turn.
+    members = cuts.select("conv", "start", "first", F.explode(
+        F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), F.sequence("start", F.col("stop") - 1)))).alias("at"))
+    held = sized.join(members, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("place") == F.col("at")))
+    held = held.where((F.col("place") >= F.col("start")) | (F.col("role") == "system"))
+    windows = held.groupBy("conv_id", "first").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text", "tokens"))).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for conv, own, opening in zip(*(c.to_pylist() for c in batch.columns)):
-                first = min(t["place"] for t in own if not t["repeated"])
-                out.append({"conv_id": conv, "first_turn": first, **dict(zip(("repeated", "text", "learned", "tokens"), _write(opening, own)))})
+            for conv, first, own in zip(*(c.to_pylist() for c in batch.columns)):
+                out.append({"conv_id": conv, "first_turn": first, **dict(zip(("repeated", "text", "learned", "tokens"), _write(first, own)))})
             yield pa.RecordBatch.from_pylist(out, schema=_WINDOW)
 
     return windows.mapInArrow(run, "conv_id long, first_turn long, repeated int, text string, "

@@ -48,6 +48,28 @@ def test_round_trip_and_budget(spark):
     assert any(w["repeated"] > 1 for w in found)
 
 
+def test_windows_use_their_whole_budget():
+    talk = [("user", 300), ("assistant", 100)]
+    assert list(chat.cut_windows(talk * 2, 800, 60)) == [(0, 0, 4)]
+    assert list(chat.cut_windows([("system", 50), *talk * 2], 850, 60)) == [(0, 0, 5)]
+    # The answer that no longer fits takes the question along, and the last window is filled up backwards.
+    assert list(chat.cut_windows(talk * 2, 750, 60)) == [(0, 0, 3), (1, 3, 4)]
+    assert list(chat.cut_windows([("user", 100), ("assistant", 600), ("user", 900), ("assistant", 9)], 750, 60)) == [
+        (0, 0, 2), (2, 2, 3), (3, 3, 4)]
+
+
+def test_whole_conversations_and_answered_turns(spark):
+    # These turns are made up for the test.
+    talk = [(1, t, ("user", "assistant")[t % 2], "word " * 80, None) for t in range(4)]
+    long = [(2, t, ("user", "assistant")[t % 2], "word " * 110, None) for t in range(9)]
+    windows = chat.format_windows(spark.createDataFrame(talk + long, SCHEMA), budget=400, history=60).collect()
+    assert [(w["first_turn"], w["repeated"]) for w in windows if w["conv_id"] == 1] == [(0, 0)]
+    for w in windows:
+        roles = [role for role, _ in chat.parse_turns(w["text"])]
+        assert w["tokens"] <= 400
+        assert roles[w["repeated"]] == "user" or roles[w["repeated"] - 1] == "user" and w["repeated"] > 0
+
+
 def test_empty_table(spark):
     assert chat.read_back(chat.format_windows(spark.createDataFrame([], SCHEMA))).collect() == []
 
