@@ -58,8 +58,8 @@ def segments(text: np.ndarray, bounds: np.ndarray, length: int = LENGTH):
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch of ``(doc_id, text)`` with about ``CHUNK_BYTES`` of text, joined end to end."""
-    texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+    """Slices of a batch with about ``CHUNK_BYTES`` of text, joined end to end."""
+    texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
     sizes = np.cumsum([0, *map(len, texts)])
     lo = 0
     while lo < len(texts):
@@ -91,10 +91,10 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     for batch in batches:
         for rows, text, bounds in _chunks(batch):
             first, _, key, again = segments(text, bounds, length)
-            doc = rows.column(0).to_numpy()[np.searchsorted(bounds, first, side="right") - 1]
+            row = rows.column(0).to_numpy()[np.searchsorted(bounds, first, side="right") - 1]
             times = 1 + again
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(key, times)), pa.array(np.repeat(doc, times))],
-                                             ["key", "doc"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(key, times)), pa.array(np.repeat(row, times))],
+                                             ["key", "row"])
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,34 +103,44 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_same = key[1:] == key[:-1]
         shared = np.r_[False, next_same] | np.r_[next_same, False]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(rows.column("doc").to_numpy()[shared]), pa.array(key[shared])], ["doc", "key"]
+            [pa.array(rows.column("row").to_numpy()[shared]), pa.array(key[shared])], ["row", "key"]
         )
 
 
+def _numbered(doc: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the pairs of ``doc`` and ``part``, equal for equal pairs."""
+    order = np.lexsort((part, doc))
+    doc, part = doc[order], part[order]
+    out = np.empty(len(order), np.int64)
+    out[order] = np.cumsum(np.r_[False, (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])][: len(order)])
+    return out
+
+
 def _emit_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text of each run whose key occurs elsewhere; copies within a chunk are settled at once."""
     for batch in batches:
         for rows, text, bounds in _chunks(batch):
             first, last, key, _ = segments(text, bounds, length)
             at = np.searchsorted(bounds, first, side="right") - 1
-            wanted = rows.column(2)
+            wanted = rows.column(3)
             owner = np.repeat(np.arange(len(rows)), [len(k) if k.is_valid else 0 for k in wanted])
             shared = wanted.flatten().to_numpy()
             mark = np.int64(0x2545F4914F6CDD1D)
             take = np.isin(key ^ at * mark, shared ^ owner * mark)
             first, last, key, at = first[take], last[take], key[take], at[take]
-            doc = rows.column(0).to_numpy()[at]
-            order = np.lexsort((first, doc))
-            data, seen, pieces = text.tobytes(), set(), []
-            for a, b in zip(first[order].tolist(), (last[order] + length).tolist()):
-                piece = data[a:b]
-                pieces.append(None if piece in seen else piece)
-                seen.add(piece)
+            doc, part = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+            number = _numbered(doc, part)[at]
+            order = np.lexsort((first, number))
             start = (first - bounds[at])[order]
+            data, seen, pieces = text.tobytes(), {}, []
+            for a, b, *place in zip(first[order].tolist(), (last[order] + length).tolist(), number[order].tolist(), start.tolist()):
+                piece = data[a:b]
+                # A repeated row has the same piece at the same place, which is no copy.
+                pieces.append(piece if seen.setdefault(piece, place) == place else None)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[order]), pa.array(doc[order]), pa.array(start),
+                [pa.array(key[order]), pa.array(doc[at][order]), pa.array(part[at][order]), pa.array(start),
                  pa.array(start + (last - first)[order] + length), pa.array(pieces, pa.binary())],
-                ["key", "doc", "start", "stop", "piece"],
+                ["key", "doc", "part", "start", "stop", "piece"],
             )
 
 
@@ -197,9 +207,10 @@ def _dense(strings: np.ndarray) -> np.ndarray:
 
 def _settle(rows: pa.Table, length: int) -> pa.RecordBatch:
     """The stretches of one suffix bucket that repeat an earlier string."""
-    doc, start, stop = (rows.column(c).to_numpy() for c in ("doc", "start", "stop"))
+    doc, part, start, stop = (rows.column(c).to_numpy() for c in ("doc", "part", "start", "stop"))
+    number = _numbered(doc, part)
     pieces = rows.column("piece").to_pylist()
-    order = np.lexsort((start, doc))
+    order = np.lexsort((start, number))
     seen, kept, gone = {}, [], []
     for i in order.tolist():
         piece = pieces[i]
@@ -207,10 +218,10 @@ def _settle(rows: pa.Table, length: int) -> pa.RecordBatch:
             gone.append(i)
         elif (j := seen.setdefault(piece, i)) == i:
             kept.append(i)
-        elif (doc[j], start[j]) != (doc[i], start[i]):
+        elif (number[j], start[j]) != (number[i], start[i]):
             gone.append(i)
     gone = np.array(gone, np.int64)
-    docs, starts, stops = [doc[gone]], [start[gone]], [stop[gone]]
+    found, starts, stops = [gone], [start[gone]], [stop[gone]]
     if kept:
         kept = np.array(kept)
         text = np.frombuffer(b"".join(pieces[i] for i in kept), np.uint8)
@@ -220,7 +231,7 @@ def _settle(rows: pa.Table, length: int) -> pa.RecordBatch:
         owner = np.repeat(np.arange(len(kept)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(np.r_[0, counts[:-1]]), counts)
         same = equal_strings(text, bases[owner] + offset, length)
-        d, p = doc[kept][owner], start[kept][owner] + offset
+        d, p = number[kept][owner], start[kept][owner] + offset
         by = np.lexsort((p, d, same))
         new = np.r_[True, same[by][1:] != same[by][:-1]]
         earliest = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
@@ -228,34 +239,43 @@ def _settle(rows: pa.Table, length: int) -> pa.RecordBatch:
         later[by] = (d[by] != d[earliest]) | (p[by] != p[earliest])
         run = later & np.r_[True, ~later[:-1] | (owner[1:] != owner[:-1])]
         end = later & np.r_[~later[1:] | (owner[1:] != owner[:-1]), True]
-        docs.append(d[run])
+        found.append(kept[owner[run]])
         starts.append(p[run])
         stops.append(p[end] + length)
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (docs, starts, stops)],
-                                      ["doc", "start", "stop"])
+    found = np.concatenate(found)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[found], part[found], np.concatenate(starts), np.concatenate(stops))],
+                                      ["doc", "part", "start", "stop"])
+
+
+def _told_apart(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc, part, text)``: ``part`` tells texts apart that share an id or have none."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_FIRST))).alias("doc"),
+                       F.xxhash64(text_col).alias("part"), F.col(text_col).alias("text"))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """``(doc, start, stop)``: byte ranges covered by strings of ``length`` bytes that occur earlier too.
+    """``(doc, part, start, stop)``: byte ranges covered by strings of ``length`` bytes that occur earlier too.
 
     Earlier means a smaller id, or the same document and a smaller start. Ranges may overlap. A null id
-    counts as the smallest.
+    counts as the smallest. Different texts with one id, or with none, are documents of their own, in the
+    order of ``part``, the text's hash.
     """
     if length < 2 * _HEAD + COVER_PERIOD:
         raise ValueError(f"length must be at least {2 * _HEAD + COVER_PERIOD}")
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_FIRST))).alias("doc"), F.col(text_col).alias("text"))
-    keys = rows.mapInArrow(lambda b: _emit_keys(b, length), "key long, doc long")
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared_keys, "doc long, key long")
-    wanted = shared.groupBy("doc").agg(F.collect_set("key").alias("keys"))
-    pieces = rows.join(wanted, "doc").select("doc", "text", "keys").mapInArrow(
-        lambda b: _emit_pieces(b, length), "key long, doc long, start long, stop long, piece binary"
+    # Two documents with one ``row`` share the keys to look for, which adds none that their texts lack.
+    rows = _told_apart(docs, id_col, text_col).withColumn("row", F.hash("doc", "part"))
+    keys = rows.select("row", "text").mapInArrow(lambda b: _emit_keys(b, length), "key long, row int")
+    shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared_keys, "row int, key long")
+    wanted = shared.groupBy("row").agg(F.collect_set("key").alias("keys"))
+    pieces = rows.join(wanted, "row").select("doc", "part", "text", "keys").mapInArrow(
+        lambda b: _emit_pieces(b, length), "key long, doc long, part long, start long, stop long, piece binary"
     )
 
     def settle(batches):
         for rows in _complete_keys(batches, CHUNK_BYTES):
             yield _settle(rows, length)
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(settle, "doc long, start long, stop long")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(settle, "doc long, part long, start long, stop long")
 
 
 def _cut(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -274,13 +294,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``kept`` holds the UTF-8 bytes left when every string that occurs earlier in the corpus is removed;
     a cut may fall inside a character. Matches never cross documents, and strings are judged on the
-    input. Null and short texts lose nothing. Ids should be unique; rows that repeat one exactly are
-    treated alike.
+    input. Null and short texts lose nothing. Rows with the same id and text are one document and are
+    treated alike; other rows are judged on their own, also if they share an id or have none.
     """
-    spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc").agg(
+    spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc", "part").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans")
     )
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_FIRST))).alias("doc"), F.col(text_col).alias("text"))
+    rows = _told_apart(docs, id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,7 +316,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    done = rows.join(spans, "doc", "left").select("doc", "text", "spans").mapInArrow(
+    done = rows.join(spans, ["doc", "part"], "left").select("doc", "text", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_FIRST))))

@@ -48,6 +48,21 @@ def test_matches_brute_force(spark):
     assert got == expected(rows)
 
 
+def test_repeated_rows_and_null_ids_keep_their_own_text(spark):
+    rng = random.Random(8)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=300))
+    shared, whole = text(), text()
+    rows = [(7, whole), (7, whole), (7, text()), (None, shared), (None, text() + shared), (None, text() * 2), (None, text() + text())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 7):
+        found = repeats.remove_repeats(docs.repartition(parts)).collect()
+        removed = lambda doc, size: sorted(r["n_removed"] for r in found if r["doc_id"] == doc and r["n_bytes"] == size)
+        assert len(found) == len(rows) and removed(7, 300) == [0, 0, 0]
+        # One copy of the shared text goes, and the second half of the text that repeats itself.
+        assert sum(removed(None, 300) + removed(None, 600)) == 600
+        assert all(r["n_removed"] in (0, 300) for r in found)
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, doc string, key long")
     assert repeats.remove_repeats(docs).collect() == []
