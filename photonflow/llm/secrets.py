@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SCORE = 0.5
-#: Documents whose words give the planted findings their surroundings and the dictionary its entries.
+#: Documents whose words give the planted findings their surroundings.
 CONTEXT_DOCS = 400
+#: The dictionary holds the words found in at least this share of all documents, which bounds its size.
+WORD_SHARE = 1e-4
 TRAINING_FINDINGS = 6_000
 MASK = "<secret>"
 #: Strings of at least 16 characters that may be a credential, and private key blocks.
@@ -31,6 +33,8 @@ SECRET_WORDS = re.compile(r"token|secret|passw|pwd|credential|private|auth|api[_
 HARMLESS_WORDS = re.compile(r"commit|sha\d*|md5|checksum|digest|hash|uuid|guid|etag|revision|build|version|order|tracking", re.I)
 TEST_PATH = re.compile(r"test|example|sample|fixture|mock|\.lock|docs?/", re.I)
 _RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Long strings with a digit may be credentials, whose letters are no words.
+_NO_WORDS = r"(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]*[0-9])[A-Za-z0-9+/_.\-]{16,}"
 
 
 def candidates(text: str | None) -> list[tuple[int, str, str, str]]:
@@ -121,20 +125,33 @@ class SecretModel:
         self.forest, self.dictionary = forest, dictionary
 
 
+def _common_words(texts: DataFrame) -> list[str]:
+    """Lower-cased words of three letters or more in at least ``WORD_SHARE`` of all texts."""
+    runs = F.regexp_extract_all(F.regexp_replace("text", _NO_WORDS, " "), F.lit(_RUN.pattern), F.lit(0))
+    words = F.array_distinct(F.transform(F.filter(runs, lambda w: F.length(w) >= 3), F.lower))
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [r[0] for r in counts.where(F.col("count") >= WORD_SHARE * texts.count()).select("word").collect()]
+
+
+def _drawn(texts: DataFrame, n: int) -> list[str]:
+    """``n`` different texts drawn by hash, the same ones in whatever order the rows come."""
+    hashed = texts.withColumn("hash", F.xxhash64("text", F.lit(5)))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(n).agg(F.max("hash")).first()[0]
+    return [r["text"] for r in hashed.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").collect()]
+
+
 def train_secret_model(docs: DataFrame, text_col: str = "text", findings: DataFrame | None = None,
                        n_findings: int = TRAINING_FINDINGS) -> SecretModel:
     """Train on ``findings`` (value, before, after, path, label 0 or 1), or on ``n_findings`` planted ones.
 
-    Planted findings stand among words of up to ``CONTEXT_DOCS`` documents; the dictionary holds the
-    words of the same documents.
+    Planted findings stand among words of up to ``CONTEXT_DOCS`` documents; the dictionary is made of
+    the words of all documents.
     """
     spark = docs.sparkSession
     spoken = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"))
-    texts = [r[0] for r in spoken.limit(CONTEXT_DOCS).collect()]
-    known = Counter(w.lower() for t in texts for w in _RUN.findall(t) if len(w) >= 3)
-    dictionary = frozenset([*known, "your", "example", "key", "here", "changeme", "password", "token", "secret"])
+    dictionary = frozenset([*_common_words(spoken), "your", "example", "key", "here", "changeme", "password", "token", "secret"])
     rows = [tuple(r) for r in findings.select("value", "before", "after", "path", "label").collect()] if findings is not None \
-        else labelled_findings(texts, n_findings)
+        else labelled_findings(_drawn(spoken, CONTEXT_DOCS), n_findings)
     known = [(describe(v, b, a, p, dictionary), y) for v, b, a, p, y in rows]
     train = spark.createDataFrame(known, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label")
     return SecretModel(RandomForestClassifier(numTrees=30, maxDepth=7, seed=3).fit(train), dictionary)
