@@ -248,9 +248,13 @@ def _settle(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def _told_apart(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, part, text)``: ``part`` tells texts apart that share an id or have none."""
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_FIRST))).alias("doc"),
+    """``(doc, part, text, row)``: ``part`` tells texts apart that share an id or have none.
+
+    Texts are joined by ``row`` alone wherever they are needed, so that they are shuffled once.
+    """
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(_FIRST))).alias("doc"),
                        F.xxhash64(text_col).alias("part"), F.col(text_col).alias("text"))
+    return rows.withColumn("row", F.hash("doc", "part"))
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -263,7 +267,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if length < 2 * _HEAD + COVER_PERIOD:
         raise ValueError(f"length must be at least {2 * _HEAD + COVER_PERIOD}")
     # Two documents with one ``row`` share the keys to look for, which adds none that their texts lack.
-    rows = _told_apart(docs, id_col, text_col).withColumn("row", F.hash("doc", "part"))
+    rows = _told_apart(docs, id_col, text_col)
     keys = rows.select("row", "text").mapInArrow(lambda b: _emit_keys(b, length), "key long, row int")
     shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared_keys, "row int, key long")
     wanted = shared.groupBy("row").agg(F.collect_set("key").alias("keys"))
@@ -297,8 +301,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     input. Null and short texts lose nothing. Rows with the same id and text are one document and are
     treated alike; other rows are judged on their own, also if they share an id or have none.
     """
-    spans = repeated_spans(docs, id_col, text_col, length).groupBy("doc", "part").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")
+    spans = repeated_spans(docs, id_col, text_col, length).groupBy(F.hash("doc", "part").alias("row")).agg(
+        F.collect_list(F.struct("doc", "part", "start", "stop")).alias("spans")
     )
     rows = _told_apart(docs, id_col, text_col)
 
@@ -316,7 +320,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    done = rows.join(spans, ["doc", "part"], "left").select("doc", "text", "spans").mapInArrow(
+    own = F.filter("spans", lambda s: (s["doc"] == F.col("doc")) & (s["part"] == F.col("part")))
+    done = rows.join(spans, "row", "left").select("doc", "text", own.alias("spans")).mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_FIRST))))
