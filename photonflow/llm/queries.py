@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photonflow.llm import contamination, language, line_rules, mixing, quality, repeats, secrets, simhash, toxicity
+from photonflow.llm import (
+    contamination, language, line_rules, mixing, quality, repeats, secrets, shingle_join, simhash, toxicity,
+)
 from photonflow.sources.tables import table
 
 
@@ -65,3 +67,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in documents, with the chance that each is one."""
     docs = table(spark, data_dir, "documents")
     return secrets.find_secrets(docs, secrets.train_secret_model(docs))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of word shingles and its group of documents with mostly the same ones."""
+    return shingle_join.similar_documents(table(spark, data_dir, "documents"))
