@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photonflow.llm import (
-    contamination, language, line_rules, mixing, quality, repeats, secrets, shingle_join, simhash, toxicity,
+    contamination, language, line_rules, mixing, quality, ranked_search, repeats, secrets, shingle_join, simhash, toxicity,
 )
 from photonflow.sources.tables import table
 
@@ -72,3 +72,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of word shingles and its group of documents with mostly the same ones."""
     return shingle_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
