@@ -22,6 +22,7 @@ from photonflow.session import materialize
 TOP = 20
 #: Documents in one tree, and in one leaf.
 TREE_DOCS, LEAF_DOCS = 4096, 64
+_REFINEMENTS = 4
 #: Terms of query texts that one tree is asked for at a time.
 BLOCK_TERMS = 50_000
 #: ASCII letters and digits, and all that is not ASCII, make up terms. Only A-Z are lower-cased.
@@ -100,7 +101,10 @@ class BallTree:
         return np.bincount(self.terms[at], self.scaled[at], len(self.scale))
 
     def _grow(self, docs: np.ndarray) -> int:
-        """Add the node of ``docs`` and all below it; the two documents far apart attract the halves."""
+        """Add the node of ``docs`` and all below it.
+
+        Two documents far apart attract the first halves, and the centres of these the next ones.
+        """
         cells, begins = self._cells(docs)
         centre = np.bincount(self.terms[cells], self.scaled[cells], len(self.scale)) / len(docs)
         away = self._distances(docs, cells, begins, centre)
@@ -116,8 +120,15 @@ class BallTree:
         if len(docs) > LEAF_DOCS:
             one = self._distances(docs, cells, begins, self._point(docs[away.argmax()]))
             two = self._distances(docs, cells, begins, self._point(docs[one.argmax()]))
-            order = np.argsort(one - two, kind="stable")
             half = len(docs) // 2
+            for _ in range(_REFINEMENTS):
+                first = np.zeros(len(docs), bool)
+                first[np.argsort(one - two, kind="stable")[:half]] = True
+                mine = np.repeat(first, self.sizes[docs])
+                left = np.bincount(self.terms[cells[mine]], self.scaled[cells[mine]], len(self.scale)) / half
+                right = (centre * len(docs) - left * half) / (len(docs) - half)
+                one, two = (self._distances(docs, cells, begins, p) for p in (left, right))
+            order = np.argsort(one - two, kind="stable")
             self.children[node] = (self._grow(docs[order[:half]]), self._grow(docs[order[half:]]))
         return node
 

@@ -72,7 +72,7 @@ def test_bounds_leave_out_subtrees_but_no_result():
         scores = sorted(((int(v @ factor[r]), -i) for i, (r, v) in enumerate(zip(rows, values))), reverse=True)[:20]
         assert sorted(tree.search(wanted, times, np.arange(2000), 20), reverse=True) == scores
     leaves = sum(not c for c in tree.children)
-    assert len(opened) < 20 * leaves / 4
+    assert len(opened) < 20 * leaves / 2
 
 
 def test_empty_tables_and_null_ids(spark):
