@@ -203,7 +203,7 @@ def search(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col:
     needed = needed.withColumnRenamed("term", "needed")
     counts = counted.join(needed, F.col("term").eqNullSafe(F.col("needed")), "left_semi")
     counts = materialize(counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words")), "term-counts")
-    all_docs, all_words = counts.where("term is null").select("docs", "words").first()
+    all_docs, all_words = counts.where("term is null").select("docs", "words").first() or (0, 0)
 
     weight = F.floor(1000 * F.log((2.0 * all_docs + 2) / (2 * F.col("docs") + 1))).cast("long")
     weighed = asked.join(counts.select("term", weight.alias("weight")), "term").where("weight > 0")
