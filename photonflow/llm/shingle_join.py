@@ -24,7 +24,7 @@ MIN_PERCENT = 80
 GROUP_DOCS = 32
 #: Shingles of a cluster that one tile holds. Larger clusters are compared tile by tile.
 TILE_SHINGLES = 1_000_000
-#: Documents with more shingles than this offer two in five of them as common ground.
+#: Documents with more shingles than this offer three in ten of them as common ground.
 _SMALL = 256
 #: A shingle found in more documents counts as equally common.
 _COMMON = 100_000
@@ -60,7 +60,7 @@ def _common_ground(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarra
 
     At most ``allowed`` shingles of a document are missing from a similar one. So of any selection made
     by hash alone, the ``allowed + 1`` rarest include the rarest that both hold. Small documents
-    select all their shingles and large ones two in five; those in between do both. The lowest bit
+    select all their shingles and large ones three in ten; those in between do both. The lowest bit
     tells the two selections apart.
     """
     allowed = len(hashes) * (100 - percent) // 100
@@ -68,7 +68,7 @@ def _common_ground(hashes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarra
     if len(hashes) <= _SMALL:
         yield even, len(even) - allowed - 1
     if 100 * len(hashes) >= percent * _SMALL:
-        some = even[hashes < np.uint64(2 * 2**64 // 5)] | np.uint64(1)
+        some = even[hashes < np.uint64(3 * 2**64 // 10)] | np.uint64(1)
         yield some, len(some) - allowed - 1
 
 
@@ -195,7 +195,8 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
         root = similar_sets([s.values.to_numpy().view(np.uint64) for s in rows.column("hashes")], percent)
         return pa.table({"a": doc, "b": doc[root]})
 
-    texts = docs.join(members, docs["doc_id"] == members["doc"]).select("component", "tiles", "tile", "doc", "node", "text")
+    # Members may be any share of the documents, so the join takes the same way at every size.
+    texts = docs.join(members.hint("merge"), docs["doc_id"] == members["doc"]).select("component", "tiles", "tile", "doc", "node", "text")
     sets = texts.mapInArrow(hashed, "component long, tiles int, tile int, doc long, hashes array<long>")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "component", F.least("tile", "other").alias("t1"), F.greatest("tile", "other").alias("t2"), "doc", "hashes")
