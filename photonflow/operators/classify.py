@@ -3,14 +3,17 @@ pipeline, predictions and accuracy figures."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photonflow.ml.featurizers import ImageFeaturizer, features_column
 from photonflow.operators.sampling import split_by_draw
+from photonflow.session import materialize
 from photonflow.sources.images import decode_images
 
 IMAGE_COLS = ["path", "label", "height", "width", "nChannels", "mode", "data"]
@@ -66,8 +69,6 @@ def fit_image_model(train: DataFrame, model_name: str = "color_stats", seed: int
 
 def fit_classifier(features: DataFrame, seed: int = 7, **params):
     """Random forest on an ``array<double>`` or vector ``features`` column."""
-    from pyspark.ml.functions import array_to_vector
-
     df = features
     if dict(features.dtypes)["features"].startswith("array"):
         df = features.withColumn("features", array_to_vector("features"))
@@ -81,6 +82,31 @@ def classify_images(model: PipelineModel, images: DataFrame) -> DataFrame:
     )
 
 
+def judge_unseen(images: DataFrame, model_name: str = "color_stats", parts: int = 10, split_seed: int = 42,
+                 seed: int = 7) -> DataFrame:
+    """Judge every image by a classifier that has seen neither it nor a copy of it.
+
+    The images are divided into ``parts`` by a hash of their size and pixels, and each part is judged by
+    a forest trained on the others. ``label_probability`` is its probability for the image's own label,
+    0 if it has not seen that label. Images without any others to learn from get no prediction.
+    """
+    part = F.pmod(F.xxhash64(F.lit(split_seed), "height", "width", "data"), F.lit(parts)).alias("part")
+    features = features_column("image", model_name).alias("features")
+    rows = materialize(with_image_struct(images).select("path", "label", part, features), "judged-images")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    own = F.get(vector_to_array("probability"), F.col("label"))
+    judged = []
+    for held in sorted(r["part"] for r in rows.select("part").distinct().collect()):
+        others, these = rows.where(F.col("part") != held), rows.where(F.col("part") == held)
+        if others.isEmpty():
+            scored = these.withColumns({"prediction": F.lit(None).cast("double"), "own": F.lit(0.0)})
+        else:
+            scored = fit_classifier(others, seed).transform(these).withColumn("own", own)
+        judged.append(scored.select("path", "label", "prediction", F.coalesce("own", F.lit(0.0)).alias("label_probability")))
+    empty = images.select("path", "label", F.lit(0.0).alias("prediction"), F.lit(0.0).alias("label_probability")).limit(0)
+    return reduce(DataFrame.union, judged, empty)
+
+
 def prediction_report(scored: DataFrame) -> DataFrame:
     return scored.select("path", "label", "prediction")
 

@@ -322,3 +322,49 @@ def validate_readings(raw: DataFrame, late_after_s: int = 3600) -> DataFrame:
         F.max("cmi_ts").alias("last_ts"),
     )
 
+
+
+#: Gaps are added up in stretches of about a second, which hold at most 2**20 different ones.
+_STRETCH_BITS = 20
+
+
+def gap_profile(series: DataFrame, keys: Sequence[str] = ("site_id",), order_by: str = "cmi_ts",
+                percents: Sequence[int] = (50, 90, 99), target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """How far apart in time the successive rows of each series lie.
+
+    Gives the number of ``readings`` and ``gaps``, the shortest and longest gap in seconds and, for each
+    of ``percents``, the shortest gap that at least so many percent of the gaps do not exceed
+    (``p50_s``, ...). ``longer_gaps`` counts the gaps above the first of these. The percentiles are exact.
+    They come from counts per distinct gap, added up by stretches first, so no task holds a whole series.
+    """
+    keys = list(keys)
+    after = row_offsets(series.select(*keys, order_by), [("__next", order_by, 1)], keys, order_by, target_rows=target_rows)
+    gap = F.unix_micros("__next") - F.unix_micros(order_by)
+    counts = materialize(after.groupBy(*keys, gap.alias("gap")).agg(F.count(F.lit(1)).alias("n")), "gaps")
+    readings = counts.groupBy(*keys).agg(
+        F.sum("n").alias("readings"), F.coalesce(F.sum(F.when(F.col("gap").isNotNull(), F.col("n"))), F.lit(0)).alias("gaps"),
+        F.min("gap").alias("min"), F.max("gap").alias("max"))
+
+    rows = counts.where("gap is not null").withColumn("stretch", F.shiftright("gap", _STRETCH_BITS))
+    earlier = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(*keys, "stretch").agg(F.sum("n").alias("held"))
+    sums = sums.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).drop("held")
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "stretch").orderBy("gap"))
+    ranked = rows.join(sums, [*keys, "stretch"]).withColumn("up_to", up_to).join(readings.select(*keys, "gaps"), keys)
+    reached = lambda p, what: F.min(F.when(100 * F.col("up_to") >= p * F.col("gaps"), F.col(what)))
+    found = ranked.groupBy(*keys).agg(*(reached(p, "gap").alias(f"p{p}") for p in percents), reached(percents[0], "up_to").alias("short"))
+    seconds = lambda c: (F.col(c) / F.lit(1_000_000.0)).alias(f"{c}_s")
+    return readings.join(found, keys, "left").select(
+        *keys, "readings", "gaps", seconds("min"), *(seconds(f"p{p}") for p in percents), seconds("max"),
+        F.coalesce(F.col("gaps") - F.col("short"), F.lit(0)).alias("longer_gaps"))
+
+
+def last_rows(series: DataFrame, n: int, value: str, keys: Sequence[str] = ("site_id",), order_by: str = "cmi_ts") -> DataFrame:
+    """Each series' last ``order_by`` and its last ``n`` values, oldest first, fewer if it is shorter.
+
+    Every task keeps only its own last ``n`` rows of a series before the shuffle."""
+    latest = Window.partitionBy(*keys).orderBy(F.desc(order_by))
+    kept = series.select(*keys, order_by, value).withColumn("__back", F.row_number().over(latest)).where(F.col("__back") <= n)
+    rows = F.array_sort(F.collect_list(F.struct(F.col(order_by).alias("at"), F.col(value).alias("value"))))
+    return kept.groupBy(*keys).agg(F.max(order_by).alias("last_ts"), rows.alias("__rows")).select(
+        *keys, "last_ts", F.transform("__rows", lambda r: r["value"]).alias("x"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from photonflow.functions.text import normalize_blanks, raw_rating
 from photonflow.operators import classify as clf
 from photonflow.operators.labeling import rating_label
-from photonflow.session import checkpoint_root, scratch_path
+from photonflow.session import checkpoint_root, materialize, scratch_path
 from photonflow.sources.tables import table
 
 MODEL_NAME = "color_stats"
@@ -136,3 +136,14 @@ def image_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = clf.accuracy(scored).collect()[0]
     print(f"accuracy of predictions: {acc.accuracy} ({acc.correct} of {acc.images})")
     return clf.prediction_report(scored)
+
+
+def rating_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every rated photo by a classifier that never saw it, and print the accuracy over all.
+
+    Where ``prediction`` differs from ``label``, the rating is doubtful."""
+    judged = clf.judge_unseen(images(spark, data_dir), MODEL_NAME, split_seed=SPLIT_SEED, seed=FOREST_SEED)
+    judged = materialize(judged, "rating-review")
+    acc = clf.accuracy(judged).first()
+    print(f"accuracy over all rated photos: {acc.accuracy} ({acc.correct} of {acc.images})")
+    return judged

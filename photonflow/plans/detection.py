@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from photonflow.operators import appearances as app
 from photonflow.operators import detections as det
 from photonflow.operators import frames as frm
-from photonflow.session import scratch_path
+from photonflow.session import materialize, scratch_path
 from photonflow.sources import detection_log
 from photonflow.sources.label_maps import parse_label_maps
 from photonflow.sources.tables import table
@@ -143,6 +144,17 @@ def video_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_video_detection_job(spark, data_dir, scratch_path(spark, "video_detection_job"))
 
 
+def object_appearances_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each class of object enters and leaves each video, from the raw detector results.
+
+    Frames without a result are passed over, so an object that stays in view through a lost frame
+    keeps one appearance."""
+    found = app.appearances(latest_inference(spark, data_dir), detections(spark, data_dir))
+    timed = app.with_times(materialize(found, "appearances"), table(spark, data_dir, "video_frames"))
+    return timed.select("video_id", "class_id", "class_name", "first_frame", "last_frame", "first_seen", "last_seen",
+                        "frames", "detections", "most")
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 
@@ -290,3 +302,21 @@ SELECT video_id, sum(c) AS rows, count(*) AS frames, sum(c) - count(*) AS extra_
        min(first_c) AS first_capture, max(last_c) AS last_capture
 FROM j GROUP BY video_id
 """
+
+OBJECT_APPEARANCES_JOB_SQL = _LOG_SQL + """,
+places AS (SELECT video_id, frame_idx, row_number() OVER (PARTITION BY video_id ORDER BY frame_idx) AS place FROM latest),
+shown AS (SELECT video_id, class_id, frame_idx, max(class_name) AS class_name, count(*) AS n FROM logged GROUP BY ALL),
+runs AS (
+  SELECT s.*, p.place - row_number() OVER (PARTITION BY s.video_id, s.class_id ORDER BY p.place) AS run
+  FROM shown s JOIN places p ON s.video_id = p.video_id AND s.frame_idx = p.frame_idx),
+found AS (
+  SELECT video_id, class_id, max(class_name) AS class_name, min(frame_idx) AS first_frame, max(frame_idx) AS last_frame,
+         count(*) AS frames, sum(n) AS detections, max(n) AS most
+  FROM runs GROUP BY video_id, class_id, run),
+times AS (SELECT video_id, frame_idx, min(captured_at) AS at FROM video_frames GROUP BY ALL)
+SELECT f.video_id, f.class_id, f.class_name, f.first_frame, f.last_frame, a.at AS first_seen, b.at AS last_seen,
+       f.frames, f.detections, f.most
+FROM found f
+LEFT JOIN times a ON f.video_id = a.video_id AND f.first_frame = a.frame_idx
+LEFT JOIN times b ON f.video_id = b.video_id AND f.last_frame = b.frame_idx
+"""

@@ -62,6 +62,12 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.validate_readings(_raw(spark, data_dir))
 
 
+def readings_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps between successive readings of each site. Windows count rows and ignore time, so long
+    gaps tell where their steps are not what they seem."""
+    return series.gap_profile(clean_series(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.duplicate_keys(_raw(spark, data_dir))
 
@@ -205,6 +211,21 @@ WHERE site_id IS NOT NULL AND cmi_ts IS NOT NULL AND received_at IS NOT NULL
 
 DEDUPE_READINGS_SQL = SERIES_SQL
 
+READINGS_GAP_PROFILE_SQL = f"""
+WITH series AS ({SERIES_SQL}),
+steps AS (SELECT site_id, epoch_us(lead(cmi_ts) OVER (PARTITION BY site_id ORDER BY cmi_ts)) - epoch_us(cmi_ts) AS gap FROM series),
+ranked AS (
+  SELECT site_id, gap, row_number() OVER (PARTITION BY site_id ORDER BY gap NULLS LAST) AS place,
+         count(*) OVER (PARTITION BY site_id) AS readings, count(gap) OVER (PARTITION BY site_id) AS gaps
+  FROM steps),
+middle AS (SELECT site_id, min(gap) FILTER (100 * place >= 50 * gaps) AS p50 FROM ranked GROUP BY site_id)
+SELECT r.site_id, any_value(readings) AS readings, any_value(gaps) AS gaps, min(gap) / 1e6 AS min_s,
+       any_value(p50) / 1e6 AS p50_s, min(gap) FILTER (100 * place >= 90 * gaps) / 1e6 AS p90_s,
+       min(gap) FILTER (100 * place >= 99 * gaps) / 1e6 AS p99_s, max(gap) / 1e6 AS max_s,
+       count(*) FILTER (gap > p50) AS longer_gaps
+FROM ranked r JOIN middle m ON r.site_id = m.site_id GROUP BY r.site_id
+"""
+
 DUPLICATE_KEYS_SQL = """
 SELECT site_id, cmi_ts, sum(c) AS n, count(*) AS versions FROM (
   SELECT site_id, cmi_ts, cmi, ghi, received_at, count(*) AS c FROM irradiance_readings
@@ -478,3 +499,11 @@ def per_site_forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("col.f") - F.col("col.a"))).alias("mae"),
         F.avg(F.abs(F.col("last") - F.col("col.a"))).alias("baseline_mae"),
     )
+
+
+def next_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forecaster and forecast the next two readings of every site from its newest three."""
+    from photonflow.operators import forecast as fo
+
+    model, _, _, _ = trained_forecaster(spark, data_dir)
+    return fo.next_values(model, series.last_rows(clean_series(spark, data_dir), LOOKBACK, "ghi"))

@@ -12,7 +12,7 @@ QUERIES = [
     "lead_targets", "align_shifts", "select_window_columns", "trim_edges", "supervised_windows",
     "single_series_windows", "cross_variable_windows", "long_horizon_windows", "sample_exact", "holdout",
     "pack_inputs_targets", "to_sequences", "split_shapes", "forecast_dataset", "last_value_forecast",
-    "baseline_mae",
+    "baseline_mae", "readings_gap_profile",
 ]
 
 
@@ -22,7 +22,7 @@ def test_query_matches_sql(spark, sf001, name):
     assert_same(df, sf001, getattr(fc, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["dedupe_readings", "validate_readings", "supervised_windows", "sample_exact"])
+@pytest.mark.parametrize("name", ["dedupe_readings", "validate_readings", "supervised_windows", "sample_exact", "readings_gap_profile"])
 def test_odd_tables(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     df = getattr(fc, name)(spark, odd)
