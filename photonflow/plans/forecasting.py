@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photonflow.operators import sampling, series, tensors
-from photonflow.session import scratch_path
+from photonflow.session import materialize, scratch_path
 from photonflow.sources import readings as readings_source
 from photonflow.sources.tables import table
 
@@ -384,30 +384,37 @@ BATCH_SIZE = 2
 MIN_SITE_WINDOWS = 10
 
 
-def trained_forecaster(spark: SparkSession, data_dir: str, per_site: bool = False, epochs: int | None = None):
-    """Train a forecaster on this table (global, or one per site).
+def trained_forecaster(spark: SparkSession, data_dir: str, epochs: int | None = None):
+    """Train the forecaster of all sites on this table.
 
     Returns ``(model, history, model_path, dataset)``; every call trains anew and saves its model in a
     folder of its own.
     """
     from photonflow.operators import forecast as fo
 
-    epochs = EPOCHS if epochs is None else epochs
+    ds = materialize(model_windows(spark, data_dir), "windows")
     root = scratch_path(spark, "forecasters")
-    ds_path, model_path, hist_path = f"{root}/windows", f"{root}/model", f"{root}/history"
-    by = ["site_id"] if per_site else []
-    model_windows(spark, data_dir, by=by).write.parquet(ds_path)
-    ds = spark.read.parquet(ds_path)
-    trainable = ds
-    if per_site:
-        # Only sites with at least MIN_SITE_WINDOWS windows get a model.
-        sizes = ds.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SITE_WINDOWS)
-        trainable = ds.join(sizes.select("site_id"), "site_id", "left_semi")
-    train, test = trainable.filter(F.col("split") == "train"), trainable.filter(F.col("split") == "test")
-    model, hist = fo.fit_forecaster(train, test, keys=by, units=UNITS, epochs=epochs, batch_size=BATCH_SIZE, seed=SEED)
-    model.save(spark, model_path)
-    hist.write.parquet(hist_path)
-    return model, spark.read.parquet(hist_path), model_path, ds
+    train, test = ds.filter(F.col("split") == "train"), ds.filter(F.col("split") == "test")
+    model, hist = fo.fit_forecaster(train, test, units=UNITS, epochs=epochs or EPOCHS, batch_size=BATCH_SIZE, seed=SEED)
+    model.save(spark, f"{root}/model")
+    hist.write.parquet(f"{root}/history")
+    return model, spark.read.parquet(f"{root}/history"), f"{root}/model", ds
+
+
+def _site_holdout(spark: SparkSession, data_dir: str, epochs: int | None = None) -> DataFrame:
+    """Forecasts of the windows that each site's own model has not seen.
+
+    Only sites with at least ``MIN_SITE_WINDOWS`` windows get a model; all models are saved in one table.
+    """
+    from photonflow.operators import forecast as fo
+
+    ds = materialize(model_windows(spark, data_dir, by=["site_id"]), "site-windows")
+    sizes = ds.groupBy("site_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_SITE_WINDOWS)
+    modelled = ds.join(sizes.select("site_id"), "site_id", "left_semi")
+    train, test = modelled.filter(F.col("split") == "train"), modelled.filter(F.col("split") == "test")
+    models = fo.fit_forecasters(train, test, ["site_id"], scratch_path(spark, "site-forecasters"), units=UNITS,
+                                epochs=epochs or EPOCHS, batch_size=BATCH_SIZE, seed=SEED)
+    return fo.forecast_each(models, test, ["site_id"])
 
 
 def fit_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,14 +439,11 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.forecast(model, ds.filter(F.col("split") == "test")).select("site_id", "cmi_ts", "yhat")
 
 
-def _holdout_pairs(spark: SparkSession, data_dir: str, per_site: bool = False) -> DataFrame:
+def _holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from photonflow.operators import forecast as fo
 
-    model, _, _, ds = trained_forecaster(spark, data_dir, per_site)
-    test = ds.filter(F.col("split") == "test")
-    if per_site:
-        test = test.filter(F.to_json(F.array(F.col("site_id").cast("string"))).isin(list(model.weights)))
-    return fo.forecast(model, test)
+    model, _, _, ds = trained_forecaster(spark, data_dir)
+    return fo.forecast(model, ds.filter(F.col("split") == "test"))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,11 +489,11 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_site_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per site with at least 10 windows, each trained on its own site's windows
     (split 80/20 within the site); forecasts of each modelled site's holdout."""
-    return _holdout_pairs(spark, data_dir, per_site=True).select("site_id", "cmi_ts", "y", "yhat")
+    return _site_holdout(spark, data_dir).select("site_id", "cmi_ts", "y", "yhat")
 
 
 def per_site_forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = _holdout_pairs(spark, data_dir, per_site=True)
+    pairs = _site_holdout(spark, data_dir)
     last = F.element_at(F.element_at("x", -1), 1)
     pts = pairs.select(
         "site_id", F.posexplode(F.arrays_zip(F.col("y").alias("a"), F.col("yhat").alias("f"))), last.alias("last")

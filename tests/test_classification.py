@@ -110,3 +110,21 @@ def test_preview_is_ordered_and_bounded(spark, sf001):
 def test_odd_tables_classify(spark, data_root):
     rows = pc.image_classification_job(spark, os.path.join(data_root, "odd")).collect()
     assert all(r.prediction is not None for r in rows)
+
+
+def test_no_image_is_judged_by_a_model_that_saw_a_copy(spark):
+    """Made-up images of one colour per class. Label 9 occurs on copies of a single image only."""
+    from photonflow.operators import classify
+
+    def image(path, label, b, g, r):
+        return path, label, 2, 2, 3, 16, bytearray([b, g, r] * 4)
+
+    rows = [image(f"{c}-{i}", c, *(200 if j == c else i for j in range(3))) for c in range(3) for i in range(20)]
+    rows += [image(f"odd-{i}", 9, 255, 255, 255) for i in range(4)]
+    df = spark.createDataFrame(rows, "path string, label int, height int, width int, nChannels int, mode int, data binary")
+    got = {r.path: r for r in classify.judge_unseen(df, parts=3).collect()}
+    assert set(got) == {r[0] for r in rows}
+    assert all(r.label_probability == 0 and r.prediction != 9 for r in got.values() if r.label == 9)
+    assert sum(r.prediction == r.label for r in got.values()) >= 55
+    alone = classify.judge_unseen(df.where("label = 9")).collect()
+    assert [(r.prediction, r.label_probability) for r in alone] == [(None, 0.0)] * 4

@@ -27,3 +27,18 @@ def test_odd_tables(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     df = getattr(fc, name)(spark, odd)
     assert_same(df, odd, getattr(fc, name.upper() + "_SQL"))
+
+
+def test_forecaster_queries_cover_the_holdout(spark, sf0001, monkeypatch):
+    """Two epochs are enough to check which rows are forecast and how the errors add up."""
+    monkeypatch.setattr(fc, "EPOCHS", 2)
+    steps = fc.forecast_vs_actual(spark, sf0001).collect()
+    held_out = {(r.site_id, r.cmi_ts, i, y) for r in fc.forecast_dataset(spark, sf0001).where("split = 'test'").collect()
+                for i, y in enumerate(r.y)}
+    assert {(r.site_id, r.cmi_ts, r.step, r.actual) for r in steps} == held_out and len(steps) == len(held_out)
+    mae = fc.forecast_mae(spark, sf0001).first()
+    assert mae.points == len(steps)
+    assert abs(mae.mae - sum(r.abs_error for r in steps) / len(steps)) < 1e-3 * mae.mae
+    sites = fc.per_site_forecasters(spark, sf0001).collect()
+    assert sites and all(len(r.yhat) == len(r.y) == 2 for r in sites)
+    assert len({(r.site_id, r.cmi_ts) for r in sites}) == len(sites)
