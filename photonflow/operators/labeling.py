@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from photonflow.functions.text import normalize_blanks, path_segment, raw_rating
 from photonflow.session import checkpoint_root
 from photonflow.sources.files import create_folders, write_files
+from photonflow.sources.snapshots import Update
+
+#: Under this name the current class folders are listed in their root's manifest.
+CLASSES = "classes"
 
 # The exact rating strings that name a class, and the class each names.
 CLASS_RATINGS = {"1": 1, "2": 2, "3": 3, "4": 4, "5": 5}
@@ -91,23 +95,49 @@ def class_file_names(labelled: DataFrame) -> DataFrame:
 
 
 def write_by_label(files: DataFrame, labelled: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
-    """Copy each labelled file into ``<root>/cat<label>/`` now, in one Spark job; returns the
-    manifest (path, label, out_path, length), checkpointed so later actions never copy again.
-
-    All class folders are created, also those that get no file. With ``mode="error"`` none of them may
-    exist before. ``overwrite`` replaces files of the same name; it deletes nothing, so a photo whose
-    rating has changed since an earlier copy to the same ``root`` is then found under both ratings."""
-    checkpoint_root(files.sparkSession)
+    """Copy each labelled file into the class folder ``cat<label>`` under ``root`` now, in one Spark job.
+
+    Returns (path, label, out_path, length), checkpointed so that later actions never copy again.
+    All class folders are created, also those that get no file.
+
+    ``overwrite`` writes a new set of class folders and makes it current once all files are there, so a
+    photo whose rating has changed is found under its new class only, and a writer that stops early
+    changes nothing. Replaced sets stay on disk. ``append`` and ``ignore`` add to the current set; with
+    ``error`` there must be none."""
+    spark = files.sparkSession
+    checkpoint_root(spark)
+    update = Update(spark, root)
+    held = update.paths(CLASSES)
+    if held and mode in ("error", "errorifexists"):
+        raise FileExistsError(root)
     folders = [f"cat{c}" for c in CLASS_RATINGS.values()]
-    create_folders(files.sparkSession, root, folders, must_be_new=mode in ("error", "errorifexists"))
+    fresh = mode == "overwrite" or not held
+    target = update.folder(CLASSES) if fresh else held[folders[0]].rsplit("/", 1)[0]
+    if fresh:
+        for folder in folders:
+            update.replace(CLASSES, folder)
+        create_folders(spark, target, folders)
     named = class_file_names(labelled).select(
         "path", "label", F.concat(F.lit("cat"), F.col("label").cast("string"), F.lit("/"), F.col("out_name")).alias("rel_path")
     )
     with_bytes = named.join(files.select("path", "content"), "path")
-    written = write_files(with_bytes, root, mode).checkpoint()
+    written = write_files(with_bytes, target, mode).checkpoint()
+    if fresh:
+        update.publish()
     return named.join(written, "rel_path").select("path", "label", "out_path", "length")
 
 
+def rating_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """How the labels of photos changed between two deliveries: ``added``, ``removed``, ``moved`` or ``kept``."""
+    old = before.where("label is not null").select("path", F.col("label").alias("old_label"))
+    new = now.where("label is not null").select("path", F.col("label").alias("new_label"))
+    change = (
+        F.when(F.col("old_label").isNull(), "added").when(F.col("new_label").isNull(), "removed")
+        .when(F.col("old_label") != F.col("new_label"), "moved").otherwise("kept")
+    )
+    return old.join(new, "path", "full").select("path", "old_label", "new_label", change.alias("change"))
+
+
 def write_unlabeled(labelled: DataFrame, path: str) -> None:
     """Rewrite the list of unlabelled base names, one line per file."""
     labelled.filter(F.col("label").isNull()).select(F.col("name").alias("value")).write.mode("overwrite").text(path)

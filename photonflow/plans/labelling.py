@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from photonflow.operators import labeling as lab
 from photonflow.session import scratch_path
 from photonflow.sources.files import list_files
+from photonflow.sources.snapshots import current_paths
 from photonflow.sources.tables import table
 
-CLASS_FOLDERS = [f"cat{n}" for n in range(1, 6)]
-
 
 def photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "photo_files")
@@ -55,11 +54,10 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.name_collisions(labelled(spark, data_dir))
 
 
-def run_photo_labelling_job(spark: SparkSession, data_dir: str, class_root: str, unlabeled_path: str,
-                            mode: str = "overwrite") -> tuple[DataFrame, DataFrame]:
-    """Label every file, copy labelled ones into ``class_root/cat<label>``, rewrite the unlabelled
-    name list; returns (per-file labels, copies written)."""
-    files = photos(spark, data_dir)
+def file_photos(files: DataFrame, class_root: str, unlabeled_path: str, mode: str = "overwrite") -> tuple[DataFrame, DataFrame]:
+    """Label every file, copy labelled ones into the class folders under ``class_root``, rewrite the
+    unlabelled name list; returns (per-file labels, copies written). Run again on photos that were rated
+    anew, it brings the same folders up to date."""
     rows = lab.label_files(files).checkpoint()
     written = lab.write_by_label(files, rows, class_root, mode)
     lab.write_unlabeled(rows, unlabeled_path)
@@ -68,7 +66,7 @@ def run_photo_labelling_job(spark: SparkSession, data_dir: str, class_root: str,
 
 def photo_labelling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "photo_labelling_job")
-    rows, _ = run_photo_labelling_job(spark, data_dir, f"{root}/classes", f"{root}/unlabeled")
+    rows, _ = file_photos(photos(spark, data_dir), f"{root}/classes", f"{root}/unlabeled")
     return rows.select("path", "folder", "name", "rating", "label")
 
 
@@ -85,16 +83,18 @@ def write_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_class_folders(spark: SparkSession, class_root: str, with_content: bool = False) -> DataFrame:
-    """Files in ``cat1`` .. ``cat5`` under ``class_root`` with the label their folder names."""
-    listed = list_files(spark, class_root, CLASS_FOLDERS, with_content)
-    label = F.regexp_extract("folder", r"^cat([1-5])$", 1).cast("int")
+    """Files in the current class folders under ``class_root`` with the label their folder names."""
+    root = class_root.rstrip("/")
+    folders = [p[len(root) + 1:] for p in current_paths(spark, root, lab.CLASSES)]
+    listed = list_files(spark, root, folders, with_content)
+    label = F.regexp_extract("folder", r"(?:^|/)cat([1-5])$", 1).cast("int")
     cols = [F.col("path").alias("out_path"), label.alias("label")] + ([F.col("content")] if with_content else [])
     return listed.select(*cols)
 
 
 def label_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "label_from_folder")
-    run_photo_labelling_job(spark, data_dir, f"{root}/classes", f"{root}/unlabeled")
+    file_photos(photos(spark, data_dir), f"{root}/classes", f"{root}/unlabeled")
     return read_class_folders(spark, f"{root}/classes")
 
 

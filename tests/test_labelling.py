@@ -88,13 +88,19 @@ def test_class_folders_and_save_modes(spark, tmp_dir):
     files = spark.createDataFrame([("in/a.png", b"abc")], "path string, content binary")
     rows = spark.createDataFrame([("in/a.png", "a.png", 3)], "path string, name string, label int")
     lab.write_by_label(files, rows, tmp_dir, "error")
-    assert sorted(os.listdir(tmp_dir)) == ["cat1", "cat2", "cat3", "cat4", "cat5"]
+    assert [sorted(names) for _, names, _ in os.walk(tmp_dir) if "cat1" in names] == [["cat1", "cat2", "cat3", "cat4", "cat5"]]
     with pytest.raises(FileExistsError):
         lab.write_by_label(files, rows, tmp_dir, "error")
     changed = files.withColumn("content", F.lit(b"xyz"))
     lab.write_by_label(changed, rows, tmp_dir, "overwrite")
-    with open(f"{tmp_dir}/cat3/a.png", "rb") as f:
-        assert f.read() == b"xyz"
+    held = lambda: [(r.out_path.split("/")[-2:], r.label, bytes(r.content)) for r in pl.read_class_folders(spark, tmp_dir, True).collect()]
+    assert held() == [(["cat3", "a.png"], 3, b"xyz")]
+    # A photo rated anew leaves its old class.
+    lab.write_by_label(changed, rows.withColumn("label", F.lit(5)), tmp_dir, "overwrite")
+    assert held() == [(["cat5", "a.png"], 5, b"xyz")]
+    more = files.withColumn("path", F.lit("in/b.png"))
+    lab.write_by_label(more, rows.select(F.lit("in/b.png").alias("path"), F.lit("b.png").alias("name"), "label"), tmp_dir, "append")
+    assert sorted(held()) == [(["cat3", "b.png"], 3, b"abc"), (["cat5", "a.png"], 5, b"xyz")]
 
 
 def test_label_from_folder_and_unlabeled_list(spark, case):
