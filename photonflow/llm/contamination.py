@@ -19,11 +19,9 @@ BLOCK_CHARS = 8_000_000
 _WORD = re.compile(r"[^\W_]+")
 
 
-def shingles(text: str | None, size: int) -> set[str]:
-    """Distinct runs of ``size`` lower-cased words (letters and digits); a shorter text is one run."""
+def runs(text: str | None, size: int) -> set[str]:
+    """Distinct runs of ``size`` lower-cased words (letters and digits)."""
     words = _WORD.findall(text.lower()) if text else []
-    if len(words) <= size:
-        return {" ".join(words)} if words else set()
     return set(map(" ".join, zip(*(words[i:] for i in range(size)))))
 
 
@@ -34,15 +32,21 @@ class ItemIndex:
     occur there. A document can then lack at most ``n - need``, so of the ``n - need + 1`` shingles
     with the smallest hashes at least one occurs in it: the sketch misses nothing. Items are grouped
     by powers of two of ``need``, and a document is held only against the groups it is large enough
-    to contain. Every hit is verified by counting the item's shingles in the document.
+    to contain. Every hit is verified by counting the item's shingles in the document. An item of fewer
+    words than a shingle is contained where its words stand in a row.
     """
 
     def __init__(self, items: list[tuple], size: int, threshold: float):
         self.size = size
         self.parts: dict[int, dict[str, list[int]]] = defaultdict(lambda: defaultdict(list))
         self.items = []
+        self.short: dict[int, dict[str, list]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            if own := shingles(text, size):
+            words = _WORD.findall(text.lower()) if text else []
+            if 0 < len(words) < size:
+                self.short[len(words)][" ".join(words)].append(item_id)
+                continue
+            if own := runs(text, size):
                 need = max(1, math.ceil(threshold * len(own) - 1e-9))
                 part = self.parts[need.bit_length()]
                 ranked = sorted(own, key=lambda s: (xxhash.xxh64_intdigest(s), s))
@@ -52,14 +56,15 @@ class ItemIndex:
 
     def matches(self, text: str | None) -> list[tuple]:
         """``(item_id, shared, shingles)`` for each item that the text contains."""
-        own = shingles(text, self.size)
+        own = runs(text, self.size)
         seen = set()
         for bits, part in self.parts.items():
             if len(own) >= 1 << (bits - 1):
                 for s in part.keys() & own:
                     seen.update(part[s])
         found = [(self.items[i][0], len(self.items[i][1] & own), len(self.items[i][1]), self.items[i][2]) for i in sorted(seen)]
-        return [(item, shared, total) for item, shared, total, need in found if shared >= need]
+        brief = [(item, 1, 1) for n, known in self.short.items() for s in known.keys() & runs(text, n) for item in known[s]]
+        return brief + [(item, shared, total) for item, shared, total, need in found if shared >= need]
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int) -> Iterator[list[tuple]]:
@@ -78,7 +83,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``(doc_id, item_id, shared, shingles, containment)`` for each test item found in a document.
 
     An item counts as found if the document holds at least ``min_containment`` of its distinct word
-    shingles. Texts are read whole, without shuffling them. Null or wordless texts and items match
+    shingles, or all words in a row of an item shorter than a shingle. Texts are read whole, without shuffling them. Null or wordless texts and items match
     nothing; equal items with different ids are all reported.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -37,7 +37,7 @@ def family_of(lang: str) -> str:
 def features(text: str | None) -> np.ndarray | None:
     """Length-normalized counts of hashed letter n-grams, or None for a text without letters."""
     letters = _OTHER.sub(" ", text.lower()).strip() if text else ""
-    if not letters:
+    if not any(map(str.isalpha, letters)):
         return None
     counts = np.sqrt(np.bincount(ngrams(f" {letters} ".encode(), SIZES, BITS), minlength=1 << BITS)).astype(np.float32)
     return counts / np.linalg.norm(counts)
@@ -95,7 +95,9 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``rows_per_language`` rows of each language; rows without letters or label are left out."""
+    """Fit on at most about ``rows_per_language`` different texts of each language.
+
+    Rows without letters or label are left out, and copies of a text count once."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
             lang, x = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(x, pa.binary())], ["lang", "x"])
 
-    sample = labelled_sample(rows, "lang", "text", rows_per_language).mapInArrow(run, "lang string, x binary")
+    sample = labelled_sample(rows, "lang", "text", rows_per_language).distinct().mapInArrow(run, "lang string, x binary")
     found = sorted((r[0], bytes(r[1])) for r in sample.collect())
     if not found:
         return LanguageModel()

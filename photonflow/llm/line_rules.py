@@ -12,7 +12,11 @@ MAX_LOST_SHARE = 0.5
 MAX_MARK_SHARE = 0.15
 #: A line longer than this without any sentence mark fails.
 UNPUNCTUATED_CHARS = 80
-#: Page furniture and licence notices, sought in lines of at most ``NOTICE_CHARS`` characters.
+#: Marks that end or join sentences in the common scripts. Thai and Lao are written without any.
+SENTENCE = r"[.!?…:;。！？｡।॥؟۔؛։።፧။។།\p{IsThai}\p{IsLao}]"
+#: Short link texts with arrows between them. French and German quotations have the opposite mark too.
+TRAIL = r"^[^«»‹›]{1,40}(?:[»›][^«»‹›]{1,40})+$"
+#: Page furniture and licence notices: a line fails that has one of them in every ``NOTICE_CHARS`` characters.
 NOTICE_CHARS = 250
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|licen[sc]ed under|released under|copyright|privacy policy"
@@ -39,11 +43,12 @@ def _sorted_windows(words: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; blank lines do not."""
     size = F.length(line)
-    separated = (line.contains("|") & line.rlike(r"\|[^|]*\|")) | line.contains("»") | line.contains("›")
+    separated = (line.contains("|") & line.rlike(r"\|[^|]*\|")) | ((line.contains("»") | line.contains("›")) & line.rlike(TRAIL))
     return (
-        ((size > UNPUNCTUATED_CHARS) & ~line.rlike(r"[.!?…:;。！？]"))
+        ((size > UNPUNCTUATED_CHARS) & ~line.rlike(SENTENCE))
         | separated
-        | ((size <= NOTICE_CHARS) & (line.rlike(MENU) | line.rlike(BOILERPLATE)))
+        | ((size <= NOTICE_CHARS) & line.rlike(MENU))
+        | ((size > 0) & (F.regexp_count(line, F.lit(BOILERPLATE)) * NOTICE_CHARS >= size))
         | ((size > 3) & (F.regexp_count(line, F.lit(r"\p{Punct}")) > MAX_MARK_SHARE * size))
     )
 

@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, budget_sh
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: Sequence[int] = WEIGHTS, budget_share: float = BUDGET_SHARE, max_epochs: int = MAX_EPOCHS,
                 seed: int = 7) -> DataFrame:
-    """``(doc_id, size, source, source_size, target, copies, taken)`` for every row of ``docs``.
+    """``(doc_id, size, source_size, target, taken, source, copies)`` for every row of ``docs``.
 
     Each source's documents are shuffled by a seeded hash and served up to ``max_epochs`` times. A
     copy's virtual finish time is the source's words served up to its end, divided by the source's
@@ -89,16 +89,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for c in key:
         same &= F.col(c).eqNullSafe(F.col(f"__{c}"))
     done = shuffled.join(mine, same, "left").withColumn("copies", F.coalesce("copies", F.lit(0)))
-    return done.select("doc_id", "size", "source", "source_size", "target", "copies",
-                       (F.col("copies") * F.col("size")).alias("taken"))
+    return done.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                       "source", "copies")
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
     """The rows of ``docs`` that the mix takes, with all their columns and ``copies``, how often each is taken.
 
     ``settings`` are those of ``mix_sources``. Rows with the same id and source share the larger number.
+    A column ``copies`` that ``docs`` already has is replaced.
     """
     taken = mix_sources(docs, id_col, text_col, source_col, **settings).where("copies > 0")
-    chosen = taken.groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source")).agg(F.max("copies").alias("copies"))
+    chosen = taken.groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source")).agg(F.max("copies").alias("__copies"))
     same = docs[id_col].eqNullSafe(chosen["__id"]) & docs[source_col].eqNullSafe(chosen["__source"])
-    return docs.join(chosen, same).select(*(docs[c] for c in docs.columns), chosen["copies"])
+    return docs.join(chosen, same).select(
+        *(docs[c] for c in docs.columns if c != "copies"), F.col("__copies").alias("copies"))

@@ -50,24 +50,24 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     sample = materialize(found, "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, n = np.zeros((2, 1 << BITS), np.int32), [0, 0]
+        seen, n = np.zeros((2, 1 << BITS), np.int64), np.zeros((2, 1), np.int64)
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 seen[toxic][np.unique(_grams(text))] += 1
                 n[toxic] += 1
-        at = np.flatnonzero(seen.sum(axis=0) >= 3)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x]) for x in (at.tobytes(), seen[0][at].tobytes(), seen[1][at].tobytes(), n[0], n[1])],
-            ["at", "other", "toxic", "n_other", "n_toxic"],
-        )
-
-    parts = sample.coalesce(4).mapInArrow(count, "at binary, other binary, toxic binary, n_other long, n_toxic long")
+        at = np.flatnonzero(seen.any(axis=0))
+        # The numbers of documents stand under -1.
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, at]), *(pa.array(c) for c in np.hstack([n, seen[:, at]]))],
+                                         ["at", "other", "toxic"])
+
+    parts = sample.coalesce(4).mapInArrow(count, "at long, other long, toxic long").groupBy("at").agg(
+        F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+    held = parts.where("at < 0 or other + toxic >= 3").toArrow()
+    at, *counts = (held.column(c).to_numpy() for c in ("at", "other", "toxic"))
     seen, n = np.zeros((2, 1 << BITS)), np.zeros(2)
-    for r in parts.collect():
-        at = np.frombuffer(r["at"], np.int64)
-        seen[0][at] += np.frombuffer(r["other"], np.int32)
-        seen[1][at] += np.frombuffer(r["toxic"], np.int32)
-        n += r["n_other"], r["n_toxic"]
+    for label, found in enumerate(counts):
+        seen[label][at[at >= 0]] = found[at >= 0]
+        n[label] = found[at < 0].sum()
     if not n.all():
         share = (n[1] + 0.01) / (n.sum() + 1)
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))

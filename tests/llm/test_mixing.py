@@ -37,7 +37,10 @@ def test_sources_come_near_their_targets(spark):
     assert all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in got)
     again = mixing.mix_sources(docs.repartition(3)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
-    assert {r["doc_id"] for r in mixing.take_mix(docs).collect()} == {r["doc_id"] for r in got if r["copies"]}
+    assert mixing.mix_sources(docs).columns[:5] == ["doc_id", "size", "source_size", "target", "taken"]
+    mixed = mixing.take_mix(docs.withColumnRenamed("size", "copies"))
+    assert mixed.columns == ["doc_id", "text", "source", "copies"]
+    assert {(r["doc_id"], r["copies"]) for r in mixed.collect()} == {(r["doc_id"], r["copies"]) for r in got if r["copies"]}
 
 
 def test_empty_and_wordless_tables(spark):

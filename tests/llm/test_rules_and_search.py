@@ -53,9 +53,11 @@ def test_items_are_found_in_long_documents(spark):
     docs, bench = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     want = set()
     for d, text in rows:
-        own = contamination.shingles(text, 5)
+        parts = lambda t, n: {tuple(t[i: i + n]) for i in range(len(t) - n + 1)}
+        text = re.findall("[a-z0-9]+", (text or "").lower())
         for i, item in items:
-            s = contamination.shingles(item, 5)
+            item = re.findall("[a-z0-9]+", item or "")
+            own, s = (parts(t, min(5, len(item))) if item else set() for t in (text, item))
             if s and len(s & own) / len(s) >= 0.8:
                 want.add((d, i))
     assert len(want) > 10
@@ -63,3 +65,24 @@ def test_items_are_found_in_long_documents(spark):
         assert {(r[0], r[1]) for r in contamination.contaminated(docs, bench, block_chars=block).collect()} == want
     assert {r[0] for r in contamination.drop_contaminated(docs, bench).collect()} == {d for d, _ in rows} - {d for d, _ in want}
     assert contamination.contaminated(docs, bench.where("false")).collect() == []
+
+
+def test_prose_of_many_languages_is_kept_and_long_notices_go(spark):
+    """All texts are made up for the test."""
+    some = lambda words, end: " ".join(f"{w}{i}" for i in range(12) for w in words.split()) + end
+    prose = {
+        "french": f"Il a dit « {some('le la dans une maison', '')} » et puis il est parti.",
+        "german": f"Er sagte »{some('der die das und wenn', '')}« und ging dann fort.",
+        "hindi": some("यह एक लंबा वाक्य है", "।"), "arabic": some("هذا نص طويل جدا هنا", "؟"), "thai": some("นี่ คือ ข้อความ ยาว มาก", ""),
+        "mention": some("we read about cookies and", ".") + " " + some("then many other things came", ".") + some(" so it went on", "."),
+    }
+    notice = ("This page is licensed under a free licence, all rights reserved where it does not apply. We use cookies as our privacy "
+              "policy says. By staying here you accept the terms of use. Subscribe to our letter or sign up for an account to go on reading, "
+              "or click here to log in again if you have one already.")
+    assert len(notice) > line_rules.NOTICE_CHARS
+    trail = "Home » Shop » Shoes"
+    rows = [(name, f"{trail}\n{text}\n{notice}") for name, text in prose.items()]
+    got = {r["doc_id"]: r["clean_text"] for r in line_rules.clean_lines(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == prose
+    whole = spark.createDataFrame(list(prose.items()), "doc_id string, text string")
+    assert {r["doc_id"] for r in line_rules.clean_lines(whole).where("kept").collect()} == set(prose)
