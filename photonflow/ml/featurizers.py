@@ -8,12 +8,14 @@ once per task and applied to Arrow batches.  Two model kinds:
   histograms, computed with NumPy.  Needs no weights.
 * ``onnx:<path>`` - a pretrained network exported to ONNX (for example an
   InceptionV3 feature extractor), run with ONNX Runtime on a nearest-neighbour
-  resize of the image to the network's input size.
+  resize of the image to the network's input size. ``network_name`` adds how the
+  network wants its pixels: size, scaling and channel order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import parse_qsl, urlencode
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from photonflow.ml.cache import load_once
+from photonflow.sources.files import read_file
 
 HIST_BINS = 4
 GRID = 2
@@ -50,24 +53,43 @@ def color_stats(pixels: np.ndarray) -> np.ndarray:
     return np.concatenate(feats)
 
 
+def network_name(path: str, size: tuple[int, int] | None = None, offset: float = 0.0, scale: float = 1 / 255,
+                 channels: str = "rgb") -> str:
+    """The model name of a network file with the input it expects.
+
+    A pixel value ``v`` enters as ``(v - offset) * scale``; ``channels`` is ``rgb`` or ``bgr``. ``size``
+    (height, width) is needed only if the file leaves it open. InceptionV3, which wants -1 to 1, takes an
+    offset and a scale of 127.5 and 1 / 127.5.
+    """
+    settings = {"offset": offset, "scale": scale, "channels": channels}
+    if size:
+        settings |= {"height": size[0], "width": size[1]}
+    return f"onnx:{path}?{urlencode(settings)}"
+
+
 class _OnnxModel:
-    def __init__(self, path: str):
+    def __init__(self, name: str):
         import onnxruntime as ort
 
-        self.session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+        path, _, settings = name.partition("?")
+        given = dict(parse_qsl(settings))
+        self.offset, self.scale = float(given.get("offset", 0)), float(given.get("scale", 1 / 255))
+        self.order = {"rgb": slice(None, None, -1), "bgr": slice(None)}[given.get("channels", "rgb")]
+        self.session = ort.InferenceSession(read_file(path), providers=["CPUExecutionProvider"])
         inp = self.session.get_inputs()[0]
         self.name = inp.name
         shape = inp.shape
         self.channels_first = len(shape) == 4 and shape[1] in (1, 3)
-        self.size = (shape[2], shape[3]) if self.channels_first else (shape[1], shape[2])
+        fixed = shape[2:4] if self.channels_first else shape[1:3]
+        self.size = [int(given.get(k, 0)) or s for k, s in zip(("height", "width"), fixed)]
+        if not all(isinstance(s, int) and s > 0 for s in self.size):
+            raise ValueError(f"{path} leaves its input size open; give it as a setting")
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
-        th, tw = (int(s) if isinstance(s, int) and s > 0 else 299 for s in self.size)
-        h, w = pixels.shape[:2]
-        ys = (np.arange(th) * h // th).clip(0, h - 1)
-        xs = (np.arange(tw) * w // tw).clip(0, w - 1)
-        rgb = pixels[ys][:, xs][:, :, 2::-1].astype(np.float32) / 255.0
-        x = rgb.transpose(2, 0, 1)[None] if self.channels_first else rgb[None]
+        (th, tw), (h, w) = self.size, pixels.shape[:2]
+        near = pixels[np.arange(th) * h // th][:, np.arange(tw) * w // tw]
+        values = ((near[:, :, self.order].astype(np.float64) - self.offset) * self.scale).astype(np.float32)
+        x = values.transpose(2, 0, 1)[None] if self.channels_first else values[None]
         out = self.session.run(None, {self.name: x})[0]
         return np.asarray(out, dtype=np.float64).reshape(-1)
 

@@ -57,6 +57,13 @@ def featurize_images(images: DataFrame, model_name: str = "color_stats") -> Data
     return with_image_struct(images).select("path", "label", features_column("image", model_name).alias("features"))
 
 
+def photo_features(photos: DataFrame, model_name: str) -> tuple[DataFrame, DataFrame]:
+    """Features of every photo file (``path, content``), rated or not, and the paths that cannot be decoded."""
+    decoded = materialize(decode_images(photos, ["path"]), "decoded-photos")
+    features = features_column("image", model_name).cast("array<float>").alias("features")
+    return with_image_struct(decoded.where("decoded")).select("path", features), decoded.where("not decoded").select("path")
+
+
 def image_pipeline(model_name: str = "color_stats", seed: int = 7, **forest_params) -> Pipeline:
     """Featurizer then a random forest with MLlib's defaults (20 trees, depth 5, 32 bins, Gini)."""
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", seed=seed, **forest_params)

@@ -45,6 +45,13 @@ def _fs(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def read_file(path: str) -> bytes:
+    """The bytes of a file on any storage that tasks reach."""
+    fs, local = _fs(path)
+    with fs.open_input_stream(local) as f:
+        return f.read()
+
+
 def _same_bytes(fs, path: str, content: bytes) -> bool:
     with fs.open_input_stream(path) as f:
         return f.read() == content
