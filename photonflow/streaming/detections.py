@@ -8,7 +8,9 @@ after the micro-batch that brought it.  A batch
 3. writes its own part, and new versions of the parts that lose frames to it
    (a retry with a later start): runs, typed detections, log lines and frames,
 4. adds the differences to its videos' counts,
-5. publishes all of it with one manifest.
+5. merges parts once there are ``merge_parts`` of a size, so that their number grows with the logarithm
+   of the number of batches,
+6. publishes all of it with one manifest.
 
 A stop before the last step changes nothing that readers see, and a repeated batch
 starts from the state before it, so a frame's result is always held exactly once.
@@ -51,13 +53,14 @@ class DetectionSink:
     """
 
     def __init__(self, root: str, categories: DataFrame, frames: DataFrame | None = None,
-                 annotate: bool = False, top_k: int = 100, min_score: float = 0.6):
+                 annotate: bool = False, top_k: int = 100, min_score: float = 0.6, merge_parts: int = 8):
         self.root = root.rstrip("/")
         self.categories = categories
         self.frames = frames
         self.annotate = annotate
         self.top_k = top_k
         self.min_score = min_score
+        self.merge_parts = merge_parts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -121,19 +124,45 @@ class DetectionSink:
         counts.groupBy("video_id").agg(
             F.sum("frames").alias("frames"), F.sum("detections").alias("detections")
         ).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(update.replace("counts", part))
+        self._merge(spark, update, batch_id)
         update.publish()
 
+    def _merge(self, spark: SparkSession, update: Update, batch_id: int) -> None:
+        """Join parts that have been merged equally often, so have about the same size."""
+        times = 0
+        while len(small := [p for p in update.paths("runs") if _merges(p) == times]) >= self.merge_parts:
+            times += 1
+            merged = f"{batch_id}.{times}"
+            for name in ("runs", "detections", "frames", "counts"):
+                paths = update.paths(name)
+                if held := [paths[p] for p in small if p in paths]:
+                    rows = spark.read.parquet(*held)
+                    if name == "runs":
+                        rows = rows.withColumn("part", F.lit(merged))
+                    rows = _newest_counts(rows) if name == "counts" else rows.sortWithinPartitions(*FRAME)
+                    rows.write.mode("overwrite").parquet(update.replace(name, merged))
+            self._write_log(spark, update, merged)
+            for name in ("runs", "detections", "frames", "counts", "log"):
+                update.leave_out(name, small)
+
     @staticmethod
     def _write_log(spark: SparkSession, update: Update, part: str) -> None:
         lines = spark.read.parquet(update.paths("detections")[part]).select(F.col("line").alias("value"))
         lines.write.mode("overwrite").text(update.replace("log", part))
 
 
-def _latest_counts(counts: DataFrame) -> DataFrame:
+def _merges(part: str) -> int:
+    """How often a part has been merged: its name is a batch, then this number if there is one."""
+    return int(part.partition(".")[2] or 0)
+
+
+def _newest_counts(counts: DataFrame) -> DataFrame:
     latest = F.max(F.struct("batch_id", "frames", "detections")).alias("__c")
-    return counts.groupBy("video_id").agg(latest).select(
-        "video_id", F.col("__c.frames").alias("frames"), F.col("__c.detections").alias("detections")
-    )
+    return counts.groupBy("video_id").agg(latest).select("video_id", "__c.frames", "__c.detections", "__c.batch_id")
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    return _newest_counts(counts).drop("batch_id")
 
 
 def start_detection_stream(stream: DataFrame, sink: DetectionSink, checkpoint: str, available_now: bool = True):
