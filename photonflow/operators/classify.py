@@ -89,6 +89,13 @@ def classify_images(model: PipelineModel, images: DataFrame) -> DataFrame:
     )
 
 
+def suggest_classes(model: PipelineModel, images: DataFrame) -> DataFrame:
+    """The class that the model finds most probable for each image, and that probability (``confidence``)."""
+    scored = model.transform(with_image_struct(images))
+    return scored.withColumn("prediction", F.col("prediction").cast("double")).withColumn(
+        "confidence", F.array_max(vector_to_array("probability")))
+
+
 def judge_unseen(images: DataFrame, model_name: str = "color_stats", parts: int = 10, split_seed: int = 42,
                  seed: int = 7) -> DataFrame:
     """Judge every image by a classifier that has seen neither it nor a copy of it.

@@ -359,6 +359,28 @@ def gap_profile(series: DataFrame, keys: Sequence[str] = ("site_id",), order_by:
         F.coalesce(F.col("gaps") - F.col("short"), F.lit(0)).alias("longer_gaps"))
 
 
+def hourly_means(series: DataFrame, values: Sequence[str], unusable: float = -9999.0, key: str = "site_id",
+                 order_by: str = "cmi_ts") -> DataFrame:
+    """Each series on a grid of UTC hours, from the hour of its first reading to that of its last.
+
+    ``readings`` counts an hour's rows; each of ``values`` becomes the mean of those that are finite and not
+    the ``unusable`` mark, null without any. Hours are never filled from others. Readings are added up by
+    hour before a series is put in order, so a task orders hours, not readings.
+    """
+    hour_us = 3_600_000_000
+    usable = lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")) & (F.col(c) != unusable), F.col(c))
+    hours = series.groupBy(key, F.floor(F.unix_micros(order_by) / hour_us).alias("__hour")).agg(
+        F.count(F.lit(1)).alias("readings"), *(F.avg(usable(c)).alias(c) for c in values))
+    following = F.lead("__hour").over(Window.partitionBy(key).orderBy("__hour"))
+    hours = hours.withColumn("__until", F.coalesce(following - 1, F.col("__hour")))
+    # Each hour with readings also gives the empty hours that follow it.
+    grid = hours.select("*", F.posexplode(F.sequence("__hour", "__until")).alias("__after", "__at"))
+    own = F.col("__after") == 0
+    return grid.select(
+        key, F.timestamp_micros(F.col("__at") * hour_us).alias("hour_start"),
+        F.when(own, F.col("readings")).otherwise(0).alias("readings"), *(F.when(own, F.col(c)).alias(c) for c in values))
+
+
 def last_rows(series: DataFrame, n: int, value: str, keys: Sequence[str] = ("site_id",), order_by: str = "cmi_ts") -> DataFrame:
     """Each series' last ``order_by`` and its last ``n`` values, oldest first, fewer if it is shorter.
 

@@ -16,6 +16,7 @@ from photonflow.functions.text import normalize_blanks, raw_rating
 from photonflow.operators import classify as clf
 from photonflow.operators.labeling import rating_label
 from photonflow.session import checkpoint_root, materialize, scratch_path
+from photonflow.sources.images import decode_images
 from photonflow.sources.tables import table
 
 MODEL_NAME = "color_stats"
@@ -147,3 +148,17 @@ def rating_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = clf.accuracy(judged).first()
     print(f"accuracy over all rated photos: {acc.accuracy} ({acc.correct} of {acc.images})")
     return judged
+
+
+def unrated_photos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a class for every photo without a usable rating, by the classifier that learned from the rated
+    ones. The paths of files that are no complete image are written to a ``rejected`` output."""
+    root = scratch_path(spark, "unrated_photos_job")
+    rating = normalize_blanks(raw_rating("content"))
+    unrated = table(spark, data_dir, "photo_files").select("path", "content", rating.alias("rating"))
+    unrated = unrated.where(rating_label("rating").isNull())
+    decode_images(unrated, ["path", "rating"]).write.parquet(f"{root}/decoded")
+    decoded = spark.read.parquet(f"{root}/decoded")
+    decoded.where("not decoded").select("path").write.parquet(f"{root}/rejected")
+    model = _fitted(split_images(spark, data_dir))
+    return clf.suggest_classes(model, decoded.where("decoded")).select("path", "rating", "prediction", "confidence")

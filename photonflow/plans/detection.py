@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from photonflow.operators import appearances as app
 from photonflow.operators import detections as det
 from photonflow.operators import frames as frm
+from photonflow.operators import tracks as trk
 from photonflow.session import materialize, scratch_path
 from photonflow.sources import detection_log
 from photonflow.sources.label_maps import parse_label_maps
@@ -155,6 +156,30 @@ def object_appearances_job(spark: SparkSession, data_dir: str) -> DataFrame:
                         "frames", "detections", "most")
 
 
+def run_object_tracks_job(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Follow objects from frame to frame, so that one seen in many frames counts once.
+    Writes ``tracks`` and the number of tracks of every video (``counts``) under ``out_root``."""
+    found = trk.object_tracks(latest_inference(spark, data_dir), detections(spark, data_dir))
+    found.write.mode("overwrite").parquet(f"{out_root}/tracks")
+    tracks = spark.read.parquet(f"{out_root}/tracks")
+    counts = det.count_detections(table(spark, data_dir, "video_frames"), tracks)
+    counts.withColumnRenamed("detections", "tracks").write.mode("overwrite").parquet(f"{out_root}/counts")
+    return tracks
+
+
+def object_tracks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_object_tracks_job(spark, data_dir, scratch_path(spark, "object_tracks_job"))
+
+
+def object_crops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every logged object out of its frame and store the pieces as images labelled by class, from which
+    an image classifier can learn."""
+    path = scratch_path(spark, "object_crops_job")
+    frm.write_cut_objects(frm.cut_objects(table(spark, data_dir, "video_frames"), detections(spark, data_dir)), path)
+    return spark.read.parquet(path).select(
+        "video_id", "frame_idx", "rank", "class_id", "class_name", "height", "width", "data")
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL over the raw tables.
 

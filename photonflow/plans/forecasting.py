@@ -68,6 +68,11 @@ def readings_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gap_profile(clean_series(spark, data_dir))
 
 
+def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's readings on one hourly grid, so that equal numbers of steps span equal times at all sites."""
+    return series.hourly_means(clean_series(spark, data_dir), ["cmi", "ghi"])
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.duplicate_keys(_raw(spark, data_dir))
 
@@ -364,6 +369,20 @@ steps AS (
   SELECT site_id, cmi_ts, 1 AS step, ghi_lead_1 AS actual, ghi_lag_1 AS forecast FROM split WHERE split = 'test')
 """
 
+HOURLY_SERIES_SQL = """
+WITH series AS ({series}),
+hours AS (
+  SELECT site_id, time_bucket(INTERVAL 1 HOUR, cmi_ts) AS hour_start, count(*) AS readings,
+         avg(cmi) FILTER (WHERE isfinite(cmi) AND cmi <> -9999.0) AS cmi,
+         avg(ghi) FILTER (WHERE isfinite(ghi) AND ghi <> -9999.0) AS ghi
+  FROM series GROUP BY ALL),
+grid AS (
+  SELECT site_id, unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+  FROM hours GROUP BY site_id)
+SELECT g.site_id, g.hour_start, coalesce(h.readings, 0) AS readings, h.cmi, h.ghi
+FROM grid g LEFT JOIN hours h ON g.site_id IS NOT DISTINCT FROM h.site_id AND g.hour_start = h.hour_start
+""".format(series=SERIES_SQL)
+
 LAST_VALUE_FORECAST_SQL = _LAST_VALUE_SQL + """
 SELECT site_id, cmi_ts, step, actual, forecast, abs(forecast - actual) AS abs_error FROM steps
 """
@@ -505,6 +524,13 @@ def per_site_forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def residual_forecast_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the forecaster beats repeating the last value: both holdout errors by site and hour of day."""
+    from photonflow.operators import forecast as fo
+
+    return fo.errors_by_hour(_holdout_pairs(spark, data_dir))
+
+
 def next_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forecaster and forecast the next two readings of every site from its newest three."""
     from photonflow.operators import forecast as fo

@@ -128,3 +128,15 @@ def test_no_image_is_judged_by_a_model_that_saw_a_copy(spark):
     assert sum(r.prediction == r.label for r in got.values()) >= 55
     alone = classify.judge_unseen(df.where("label = 9")).collect()
     assert [(r.prediction, r.label_probability) for r in alone] == [(None, 0.0)] * 4
+
+
+def test_unrated_photos_get_a_class_or_are_rejected(spark, sf001):
+    from photonflow.plans import labelling
+    from photonflow.sources.tables import table
+
+    got = pc.unrated_photos_job(spark, sf001).collect()
+    unlabelled = {r.path: r.rating for r in labelling.unlabeled_files(spark, sf001).collect()}
+    assert got and len({r.path for r in got}) == len(got)
+    assert all(unlabelled[r.path] == r.rating and r.prediction in (1, 2, 3, 4, 5) and 0 < r.confidence <= 1 for r in got)
+    files = {r.path: bytes(r.content) for r in table(spark, sf001, "photo_files").collect() if r.path in unlabelled}
+    assert {p for p, content in files.items() if decode_png(content)} == {r.path for r in got}
