@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -43,42 +46,45 @@ def _paeth(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
 
 
-def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray | None:
-    if len(raw) < height * (stride + 1):
-        return None
-    rows = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        kind = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 255
-        elif kind == 2:
-            cur = (line + prev) & 255
-        elif kind in (3, 4):
-            cur = line.copy()
-            zero = np.zeros(bpp, dtype=np.int32)
-            for x in range(0, stride, bpp):
-                left = cur[x - bpp : x] if x else zero
-                up = prev[x : x + bpp]
-                if kind == 3:
-                    cur[x : x + bpp] = (line[x : x + bpp] + ((left + up) >> 1)) & 255
-                else:
-                    upleft = prev[x - bpp : x] if x else zero
-                    cur[x : x + bpp] = (line[x : x + bpp] + _paeth(left, up, upleft)) & 255
-        else:
-            return None
-        out[y] = cur
-        prev = cur
-    return out.astype(np.uint8)
+def _unfilter(rows: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo the row filters of equal-sized images (image, row, filter type and bytes).
+
+    A pixel needs those to its left, above, and above left. So all pixels of one diagonal, in all images,
+    are restored at once, and an image takes as many steps as its height and width together.
+    """
+    count, height, stride = rows.shape[0], rows.shape[1], rows.shape[2] - 1
+    width = stride // bpp
+    kinds, filtered = rows[:, :, 0], rows[:, :, 1:].reshape(count, height, width, bpp)
+    # One row and column of zeros stand before the first ones.
+    out = np.zeros((count, height + 1, width + 1, bpp), dtype=np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[:, y + 1, x], out[:, y, x + 1], out[:, y, x]
+        kind = kinds[:, y, None]
+        expected = np.select([kind == 1, kind == 2, kind == 3, kind == 4],
+                             [left, up, (left + up) >> 1, _paeth(left, up, corner)], 0)
+        out[:, y + 1, x + 1] = (filtered[:, y, x] + expected) & 255
+    return out[:, 1:, 1:].astype(np.uint8)
+
+
+class _Parsed(NamedTuple):
+    height: int
+    width: int
+    depth: int
+    colour: int
+    palette: np.ndarray | None
+    alpha: np.ndarray | None
+    rows: np.ndarray
+
+    @property
+    def bpp(self) -> int:
+        return _CHANNELS[self.colour] * self.depth // 8
 
 
-def decode_png(buf: bytes | None):
-    """``(height, width, nChannels, mode, data)`` in Spark's image layout, or ``None``."""
-    if not buf or not bytes(buf[:8]) == SIGNATURE:
+def _parse(buf: bytes | None) -> _Parsed | None:
+    """The header and the still filtered rows of a whole, supported file."""
+    if not buf or bytes(buf[:8]) != SIGNATURE:
         return None
     buf = bytes(buf)
     header = palette = alpha = None
@@ -88,7 +94,7 @@ def decode_png(buf: bytes | None):
         if kind == b"IHDR":
             header = struct.unpack(">IIBBBBB", data[:13]) if len(data) >= 13 else None
         elif kind == b"PLTE":
-            palette = np.frombuffer(data, dtype=np.uint8).reshape(-1, 3)
+            palette = np.frombuffer(data, dtype=np.uint8, count=len(data) // 3 * 3).reshape(-1, 3)
         elif kind == b"tRNS":
             alpha = np.frombuffer(data, dtype=np.uint8)
         elif kind == b"IDAT":
@@ -102,16 +108,23 @@ def decode_png(buf: bytes | None):
         return None
     if colour == 3 and (depth != 8 or palette is None):
         return None
-    samples = _CHANNELS[colour]
-    bpp = samples * depth // 8
+    bpp = _CHANNELS[colour] * depth // 8
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error:
         return None
-    pixels = _unfilter(raw, height, width * bpp, bpp)
-    if pixels is None:
+    size = height * (width * bpp + 1)
+    if len(raw) < size:
         return None
-    px = pixels.reshape(height, width, bpp)
+    rows = np.frombuffer(raw, dtype=np.uint8, count=size).reshape(height, -1)
+    if rows[:, 0].max() > 4:
+        return None
+    return _Parsed(height, width, depth, colour, palette, alpha, rows)
+
+
+def _as_image(png: _Parsed, px: np.ndarray):
+    """Restored samples (row, column, bytes of a pixel) in Spark's image layout."""
+    height, width, depth, colour, palette, alpha, _ = png
     if depth == 16:
         px = px[:, :, 0::2]
     if colour == 3:
@@ -134,3 +147,22 @@ def decode_png(buf: bytes | None):
         return height, width, 3, MODE_BGR, np.ascontiguousarray(px[:, :, ::-1]).tobytes()
     bgra = np.dstack([px[:, :, 2], px[:, :, 1], px[:, :, 0], px[:, :, 3]])
     return height, width, 4, MODE_BGRA, np.ascontiguousarray(bgra).tobytes()
+
+
+def decode_pngs(files: Sequence[bytes | None]) -> list[tuple | None]:
+    """``(height, width, nChannels, mode, data)`` in Spark's image layout for each file, or ``None``.
+    Images of one size are decoded side by side."""
+    parsed = [_parse(f) for f in files]
+    alike = defaultdict(list)
+    for i, png in enumerate(parsed):
+        if png is not None:
+            alike[png.rows.shape, png.bpp].append(i)
+    images: list[tuple | None] = [None] * len(parsed)
+    for (_, bpp), group in alike.items():
+        for i, px in zip(group, _unfilter(np.stack([parsed[i].rows for i in group]), bpp)):
+            images[i] = _as_image(parsed[i], px)
+    return images
+
+
+def decode_png(buf: bytes | None) -> tuple | None:
+    return decode_pngs([buf])[0]

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from photonflow.functions.png import decode_png
+from photonflow.functions.png import decode_pngs
 
 _DECODED = [
     T.StructField("height", T.IntegerType()),
@@ -21,6 +22,22 @@ _DECODED = [
 ]
 
 
+#: Files are decoded together up to so many bytes; a larger file is decoded alone.
+_PORTION_BYTES = 4 << 20
+
+
+def _portions(batch: pa.RecordBatch, content: int):
+    """Cut a batch so that the files of each part are small enough to be decoded together."""
+    start = held = 0
+    for i, size in enumerate(pc.binary_length(batch.column(content)).to_pylist()):
+        if i > start and held + (size or 0) > _PORTION_BYTES:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size or 0
+    if batch.num_rows > start:
+        yield batch.slice(start)
+
+
 def decode_images(df: DataFrame, keep: Sequence[str], content: str = "content") -> DataFrame:
     """Decode ``content`` per row (Arrow batches on executors), keeping the ``keep`` columns.
 
@@ -32,20 +49,11 @@ def decode_images(df: DataFrame, keep: Sequence[str], content: str = "content")
     out_struct = T.StructType([src.schema[c] for c in keep] + _DECODED)
 
     def run(batches):
-        for batch in batches:
-            blobs = batch.column(len(keep)).to_pylist()
-            hs, ws, cs, ms, ds, oks = [], [], [], [], [], []
-            for b in blobs:
-                r = decode_png(b)
-                if r is None:
-                    r = (-1, -1, -1, -1, b"")
-                for acc, v in zip((hs, ws, cs, ms, ds), r):
-                    acc.append(v)
-                oks.append(r[0] > 0)
-            cols = [batch.column(i) for i in range(len(keep))] + [
-                pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()),
-                pa.array(ms, pa.int32()), pa.array(ds, pa.binary()), pa.array(oks, pa.bool_()),
-            ]
+        for batch in (part for whole in batches for part in _portions(whole, len(keep))):
+            images = decode_pngs(batch.column(len(keep)).to_pylist())
+            values = zip(*(image or (-1, -1, -1, -1, b"") for image in images))
+            cols = [pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))]
+            cols = [batch.column(i) for i in range(len(keep))] + cols + [pa.array([image is not None for image in images])]
             yield pa.RecordBatch.from_arrays(cols, names=keep + [f.name for f in _DECODED])
 
     return src.mapInArrow(run, out_struct)

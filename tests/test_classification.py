@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from photonflow.functions.png import decode_png
+from photonflow.functions.png import decode_png, decode_pngs
 from photonflow.plans import classification as pc
 
 
@@ -53,6 +53,16 @@ def test_png_round_trip(filt):
     assert np.array_equal(np.frombuffer(data, np.uint8).reshape(9, 13, 3), rgb[:, :, ::-1])
 
 
+def test_pngs_of_mixed_sizes_and_filters_decode_together():
+    draw = np.random.default_rng(3)
+    pictures = [draw.integers(0, 256, (h, w, 3), dtype=np.uint8) for h, w in [(5, 9), (9, 5), (5, 9), (1, 1), (5, 9), (1, 7), (300, 200)]]
+    files = [make_png(p, i % 5) for i, p in enumerate(pictures)]
+    broken = [None, b"", files[0][:-1]]
+    got = decode_pngs([*broken, *files])
+    assert got[:3] == [None] * 3
+    assert [g[-1] for g in got[3:]] == [p[:, :, ::-1].tobytes() for p in pictures]
+
+
 def test_png_rejects_broken_files():
     # Truncated and non-image byte strings made up for the test.
     good = make_png(np.zeros((4, 4, 3), dtype=np.uint8), 0)
