@@ -110,42 +110,58 @@ def write_files(df: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
     return src.mapInArrow(run, schema)
 
 
+#: Listed files leave a task in pages of so many names.
+PAGE_FILES = 1_000
+#: Contents are read until a batch holds so many bytes; a larger file has a batch of its own.
+READ_BYTES = 32 << 20
+
+
 def list_files(spark: SparkSession, root: str, folders: Sequence[str], with_content: bool = False) -> DataFrame:
     """One row per file directly inside ``<root>/<folder>`` for each folder, listed by tasks.
 
     Columns: ``folder``, ``path``, ``length`` (and ``content`` when asked).  Missing folders
-    list nothing.
+    list nothing.  A folder's names are listed by one task; its files are read by many.
     """
     base = qualified(spark, root).rstrip("/")
-    fields = [T.StructField("folder", T.StringType()), T.StructField("path", T.StringType()),
-              T.StructField("length", T.LongType())]
-    if with_content:
-        fields.append(T.StructField("content", T.BinaryType()))
-    schema = T.StructType(fields)
-    names = [f.name for f in fields]
     todo = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(max(1, len(folders)))
 
     def run(batches):
         from pyarrow import fs as pafs
 
         fs, local_root = _fs(base)
+        for folder in (f for batch in batches for f in batch.column(0).to_pylist()):
+            infos = fs.get_file_info(pafs.FileSelector(f"{local_root}/{folder}", allow_not_found=True))
+            files = [i for i in infos if i.type == pafs.FileType.File]
+            for start in range(0, len(files), PAGE_FILES):
+                page = files[start:start + PAGE_FILES]
+                yield pa.RecordBatch.from_pydict({
+                    "folder": [folder] * len(page), "path": [f"{base}/{folder}/{i.base_name}" for i in page],
+                    "length": pa.array([i.size for i in page], pa.int64()),
+                })
+
+    listed = todo.mapInArrow(run, "folder string, path string, length long")
+    return with_contents(listed) if with_content else listed
+
+
+def with_contents(listed: DataFrame) -> DataFrame:
+    """Add the bytes (``content``) of each listed file (``path``, ``length``).
+
+    The names are dealt out to ``spark.sql.shuffle.partitions`` tasks, whatever folder they come from."""
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    path, length = listed.columns.index("path"), listed.columns.index("length")
+
+    def run(batches):
         for batch in batches:
-            for folder in batch.column(0).to_pylist():
-                sel = pafs.FileSelector(f"{local_root}/{folder}", allow_not_found=True)
-                infos = [i for i in fs.get_file_info(sel) if i.type == pafs.FileType.File]
-                cols = {
-                    "folder": [folder] * len(infos),
-                    "path": [f"{base}/{folder}/{i.base_name}" for i in infos],
-                    "length": [i.size for i in infos],
-                }
-                if with_content:
-                    blobs = []
-                    for i in infos:
-                        with fs.open_input_stream(i.path) as f:
-                            blobs.append(f.read())
-                    cols["content"] = blobs
-                yield pa.RecordBatch.from_pydict(cols, schema=pa.schema(
-                    [("folder", pa.string()), ("path", pa.string()), ("length", pa.int64())]
-                    + ([("content", pa.binary())] if with_content else [])))
-
-    return todo.mapInArrow(run, schema).select(*names)
+            paths, sizes = batch.column(path).to_pylist(), batch.column(length).to_pylist()
+            start = held = 0
+            contents: list[bytes] = []
+            for i, size in enumerate(sizes):
+                if contents and held + size > READ_BYTES:
+                    yield batch.slice(start, i - start).append_column("content", pa.array(contents, pa.binary()))
+                    start, held, contents = i, 0, []
+                contents.append(read_file(paths[i]))
+                held += size
+            if contents:
+                yield batch.slice(start).append_column("content", pa.array(contents, pa.binary()))
+
+    return listed.repartition(tasks, "path").mapInArrow(run, T.StructType([*listed.schema.fields, T.StructField("content", T.BinaryType())]))

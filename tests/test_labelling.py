@@ -114,3 +114,21 @@ def test_label_from_folder_and_unlabeled_list(spark, case):
 
 def test_scan_matches_sql(spark, sf001):
     assert_same(pl.scan_image_files(spark, sf001), sf001, pl.SCAN_IMAGE_FILES_SQL)
+
+
+def test_one_folder_is_read_by_several_tasks(spark, tmp_dir, monkeypatch):
+    from photonflow.sources import files
+
+    monkeypatch.setattr(files, "PAGE_FILES", 7)
+    monkeypatch.setattr(files, "READ_BYTES", 25)
+    os.makedirs(f"{tmp_dir}/busy/inner")
+    held = {f"_{i} ü.bin": bytes([i]) * i for i in range(60)}
+    for name, content in held.items():
+        with open(f"{tmp_dir}/busy/{name}", "wb") as f:
+            f.write(content)
+    read = files.list_files(spark, tmp_dir, ["busy", "missing"], with_content=True)
+    rows = read.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.path.rsplit("/", 1)[1]: bytes(r.content) for r in rows} == held and len(rows) == len(held)
+    assert all(r.folder == "busy" and r.length == len(r.content) for r in rows)
+    assert len({r.task for r in rows}) > 1
+    assert files.list_files(spark, tmp_dir, ["missing"], with_content=True).count() == 0
