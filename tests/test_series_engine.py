@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from photonflow.operators import sampling, series
-from photonflow.sources.series_table import merge_readings, read_series_table
+from photonflow.sources.series_table import latest_by_month, merge_readings, read_series_table
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -135,6 +135,17 @@ def test_merge_laws(spark, tmp_dir):
     assert sorted(tuple(r) for r in read_series_table(spark, parts).collect()) == expect
 
 
+def test_a_merge_shuffles_its_rows_once(spark):
+    rows = [(s, T0 + dt.timedelta(days=20 * d), 0.5, float(v), T0 + dt.timedelta(days=400 + v))
+            for s in (1, 2, None) for d in range(6) for v in range(3)]
+    df = spark.createDataFrame(rows, "site_id long, cmi_ts timestamp, cmi double, ghi double, received_at timestamp")
+    latest = latest_by_month(df.repartition(5).localCheckpoint())
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    got = latest.collect()
+    assert len(got) == 18 and {r.ghi for r in got} == {2.0}
+    assert all(r.cmi_month == r.cmi_ts.strftime("%Y-%m") for r in got)
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 5, 13, 1000])
 def test_sample_exact_counts_and_independence(spark, n):
     rows = [(i % 7, T0 + dt.timedelta(minutes=i)) for i in range(n)]
